@@ -1,0 +1,8 @@
+"""DuckDB statements of what some queries return, over the stored tables as views of the same names.
+
+They restate results a different way from the Spark jobs (regex per pair
+instead of the token join, window functions instead of aggregates) and serve
+as tests of them.
+"""
+
+ORACLES: dict[str, str] = {}
