@@ -1,7 +1,11 @@
 """The shared intermediate tables of one data folder, built lazily and at most once per object.
 
-Jobs that need the dictionary, the reports or the tags take them from here,
-so every job plans the same sub-trees and Spark can reuse their exchanges.
+Three tables are materialised with ``checkpoint()`` into the cluster's shared
+checkpoint folder the first time a job needs them: the dictionary (small, read
+by every matching job), the reports (one per code, with the parsed text: HTML
+is parsed once, not once per consumer) and the hit table (report x dictionary
+row, the centre of tagging). Everything else is planned lazily on top of them,
+so each job's plan is short and no stage repeats the tokenizing join.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ class Corpus:
 
     @cached_property
     def terms(self) -> DataFrame:
-        return dictionary.build_attack_dictionary(self.objects)
+        return dictionary.build_attack_dictionary(self.objects).checkpoint()
 
     # pages and reports -------------------------------------------------------
     @cached_property
@@ -52,11 +56,12 @@ class Corpus:
     @cached_property
     def reports(self) -> DataFrame:
         """One report per code: the latest good page and its text."""
-        return page_sources.latest_per_code(self.parsed, extra=("text",))
+        latest = page_sources.latest_per_code(self.parsed, extra=("text",))
+        return latest.withColumn("keywords", matching.keyword_array(latest["text"])).checkpoint()
 
     @cached_property
     def hits(self) -> DataFrame:
-        return matching.term_hits(self.reports, self.terms)
+        return matching.term_hits(self.reports, self.terms).checkpoint()
 
     @cached_property
     def inferred(self) -> DataFrame:

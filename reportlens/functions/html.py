@@ -228,8 +228,12 @@ def _advisory_udf(separator: str, want_text: bool):
 
 
 def advisory_fields(html: Column, separator: str = "", with_text: bool = True) -> Column:
-    """Struct of text, code, title and date text, parsed from an HTML column in one pass."""
-    return _advisory_udf(separator, with_text)(html)
+    """Struct of text, code, title and date text, parsed from an HTML column in one pass.
+
+    Marked non-deterministic only so that the optimizer never copies the call
+    into each field that reads the struct: every page is parsed exactly once.
+    """
+    return _advisory_udf(separator, with_text).asNondeterministic()(html)
 
 
 def page_text(html: Column, separator: str = "") -> Column:
@@ -238,7 +242,7 @@ def page_text(html: Column, separator: str = "") -> Column:
     def text(h: pd.Series) -> pd.Series:
         return pd.Series([None if x is None else page_text_of(x, separator) for x in h])
 
-    return text(html)
+    return text.asNondeterministic()(html)
 
 
 @F.pandas_udf(LISTING_STRUCT)
@@ -248,5 +252,5 @@ def _listing_udf(html: pd.Series) -> pd.DataFrame:
 
 
 def listing_fields(html: Column) -> Column:
-    """Struct of the last-page href and the teaser-row hrefs of a listing page."""
-    return _listing_udf(html)
+    """Struct of the last-page href and the teaser-row hrefs of a listing page (parsed once per page)."""
+    return _listing_udf.asNondeterministic()(html)

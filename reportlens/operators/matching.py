@@ -95,11 +95,20 @@ def mention_search(reports: DataFrame, needle: str, syntax: str = "literal") ->
     return reports.where(mentions(F.col("text"), needle, syntax)).select("code")
 
 
-def keyword_matrices(reports: DataFrame, text_col: str = "text", key_col: str = "code") -> DataFrame:
-    """(report, matrix) where the text names the matrix as a whole word, in any letter case."""
-    found = F.array_compact(F.array(*[
-        F.when(F.regexp_like(F.col(text_col), F.lit(keyword_pattern(w))), F.lit(w)) for w in MATRIX_WORDS
+def keyword_array(text):
+    """The matrix words a text names as whole words, in any letter case."""
+    return F.array_compact(F.array(*[
+        F.when(F.regexp_like(text, F.lit(keyword_pattern(w))), F.lit(w)) for w in MATRIX_WORDS
     ]))
+
+
+def keyword_matrices(reports: DataFrame, text_col: str = "text", key_col: str = "code") -> DataFrame:
+    """(report, matrix) where the text names the matrix as a whole word, in any letter case.
+
+    Uses a precomputed ``keywords`` column when the reports carry one, so the
+    text itself need not travel to this step.
+    """
+    found = F.col("keywords") if "keywords" in reports.columns else keyword_array(F.col(text_col))
     return reports.select(key_col, F.explode(found).alias("matrix"))
 
 
