@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlens.sources.stix import MATRIX_TYPE, latest_objects
+from reportlens.sources.stix import LATEST_OBJECTS_CTE, MATRIX_TYPE, latest_objects
 
 MATRICES = ("enterprise", "ics", "mobile")
 KINDS = ("tactic", "technique")
@@ -165,3 +165,80 @@ def dictionary_drift(user_terms: DataFrame, terms: DataFrame) -> DataFrame:
               .when(F.col("user_names") != F.col("built_names"), "renamed"))
     return j.select("matrix", "kind", "term_id", change.alias("change"), "user_name", "built_name").where(
         F.col("change").isNotNull())
+
+
+# DuckDB statements of the dictionary results, used as test oracles. The CTEs
+# compose: ``dictionary`` is the table build_attack_dictionary returns.
+TECHNIQUES_CTE = """
+techniques AS (
+  SELECT regexp_replace(bundle, '-attack$', '') AS matrix,
+         CAST(row_number() OVER (PARTITION BY bundle ORDER BY ord) - 1 AS INTEGER) AS ord,
+         external_references[1].external_id AS term_id, name
+  FROM latest_objects
+  WHERE type = 'attack-pattern' AND NOT coalesce(revoked, false)
+    AND external_references[1].external_id IS NOT NULL
+)"""
+
+TACTICS_CTE = """
+matrix_refs AS (
+  SELECT bundle, ord AS matrix_ord, unnest(tactic_refs) AS ref, unnest(generate_series(0, len(tactic_refs) - 1)) AS pos
+  FROM latest_objects WHERE type = 'x-kb-matrix'
+),
+reached AS (
+  SELECT r.bundle, r.matrix_ord, r.pos, t.stix_id, t.external_references[1].external_id AS term_id, t.name,
+         row_number() OVER (PARTITION BY r.bundle, t.stix_id ORDER BY r.matrix_ord, r.pos) AS rn
+  FROM matrix_refs r JOIN latest_objects t ON t.bundle = r.bundle AND t.stix_id = r.ref
+  WHERE t.type = 'x-kb-tactic' AND NOT coalesce(t.revoked, false) AND t.external_references[1].external_id IS NOT NULL
+),
+tactics AS (
+  SELECT regexp_replace(bundle, '-attack$', '') AS matrix,
+         CAST(row_number() OVER (PARTITION BY bundle ORDER BY matrix_ord, pos) - 1 AS INTEGER) AS ord, term_id, name
+  FROM reached WHERE rn = 1
+)"""
+
+DICTIONARY_CTE = LATEST_OBJECTS_CTE + "," + TECHNIQUES_CTE + "," + TACTICS_CTE + """,
+dictionary AS (
+  SELECT matrix, 'tactic' AS kind, ord, term_id, name FROM tactics
+  UNION ALL
+  SELECT matrix, 'technique' AS kind, ord, term_id, name FROM techniques
+)"""
+
+TECHNIQUE_DICTIONARY_SQL = "WITH " + LATEST_OBJECTS_CTE + "," + TECHNIQUES_CTE + "\nSELECT * FROM techniques"
+TACTIC_DICTIONARY_SQL = "WITH " + LATEST_OBJECTS_CTE + "," + TACTICS_CTE + "\nSELECT * FROM tactics"
+ATTACK_DICTIONARY_SQL = "WITH " + DICTIONARY_CTE + "\nSELECT * FROM dictionary"
+COMPENDIUM_SQL = "WITH " + DICTIONARY_CTE + "\nSELECT DISTINCT kind, term_id, name FROM dictionary"
+NAME_COLLISIONS_SQL = "WITH " + DICTIONARY_CTE + """
+SELECT 'name' AS what, name AS value, list_sort(list(DISTINCT term_id)) AS ids, [name] AS names
+FROM dictionary WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT term_id) > 1
+UNION ALL
+SELECT 'id', term_id, [term_id], list_sort(list(DISTINCT name))
+FROM dictionary WHERE name IS NOT NULL GROUP BY term_id HAVING count(DISTINCT name) > 1
+"""
+REVOKED_AND_DEPRECATED_SQL = "WITH " + DICTIONARY_CTE + """
+SELECT regexp_replace(o.bundle, '-attack$', '') AS matrix, o.stix_id, o.external_references[1].external_id AS term_id,
+       o.name, CASE WHEN coalesce(o.revoked, false) THEN 'revoked' ELSE 'deprecated' END AS status,
+       EXISTS (SELECT 1 FROM dictionary d WHERE d.matrix = regexp_replace(o.bundle, '-attack$', '')
+               AND d.term_id = o.external_references[1].external_id AND d.name IS NOT DISTINCT FROM o.name) AS in_dictionary
+FROM latest_objects o
+WHERE o.type IN ('attack-pattern', 'x-kb-tactic') AND o.external_references[1].external_id IS NOT NULL
+  AND (coalesce(o.revoked, false) OR coalesce(o.deprecated, false))
+"""
+MATRIX_OBJECT_AUDIT_SQL = "WITH " + LATEST_OBJECTS_CTE + """,
+refs AS (
+  SELECT bundle, stix_id AS matrix_id, ord AS matrix_ord, unnest(tactic_refs) AS tactic_ref,
+         unnest(generate_series(0, len(tactic_refs) - 1)) AS position
+  FROM latest_objects WHERE type = 'x-kb-matrix'
+),
+tactic_ids AS (SELECT bundle, stix_id FROM latest_objects WHERE type = 'x-kb-tactic'),
+flagged AS (
+  SELECT r.*, t.stix_id IS NOT NULL AS resolves,
+         row_number() OVER (PARTITION BY r.bundle, r.tactic_ref ORDER BY r.matrix_ord, r.position) AS seen
+  FROM refs r LEFT JOIN tactic_ids t ON t.bundle = r.bundle AND t.stix_id = r.tactic_ref
+)
+SELECT regexp_replace(bundle, '-attack$', '') AS matrix, matrix_id, CAST(position AS INTEGER) AS position, tactic_ref,
+       CASE WHEN NOT resolves THEN 'dangling' WHEN seen > 1 THEN 'repeat' ELSE 'ok' END AS status
+FROM flagged
+UNION ALL
+SELECT regexp_replace(t.bundle, '-attack$', ''), NULL, NULL, t.stix_id, 'unreferenced'
+FROM tactic_ids t WHERE NOT EXISTS (SELECT 1 FROM refs r WHERE r.bundle = t.bundle AND r.tactic_ref = t.stix_id)
+"""

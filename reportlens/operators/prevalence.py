@@ -227,3 +227,100 @@ def matrix_of_terms_in_reports(terms: DataFrame, tags: DataFrame) -> DataFrame:
     n_used = F.coalesce("n_used", F.lit(0))
     return j.select("matrix", "kind", F.col("n_terms").cast("bigint").alias("n_terms"),
                     n_used.cast("bigint").alias("n_used"), percentage(n_used, F.col("n_terms")).alias("pct_used"))
+
+
+# DuckDB statements of the archive prevalence results, used as test oracles.
+# They test every (tag, term) pair with a regular expression instead of the
+# token join above.
+from reportlens.operators.dictionary import DICTIONARY_CTE as _DICTIONARY
+from reportlens.sources.archive import TYPED_ARCHIVE_CTE as _TYPED
+
+_MENTION = r"regexp_matches(t.tag, '(^|[^\pL\pN_])' || regexp_escape(i.term_id) || '($|[^\pL\pN_])')"
+_TAGS = """
+ids AS (SELECT DISTINCT kind, term_id FROM dictionary),
+tags AS (
+  SELECT DISTINCT line_no, tag FROM (
+    SELECT line_no, unnest(tactics_enterprise || tactics_ics || tactics_mobile
+                           || techniques_enterprise || techniques_ics || techniques_mobile) AS tag
+    FROM rows)
+),
+mentions AS (SELECT DISTINCT t.line_no, i.kind, i.term_id FROM tags t JOIN ids i ON """ + _MENTION + ")"
+
+
+def _prevalence_sql(row_filter: str, period: str) -> str:
+    return ("WITH " + _DICTIONARY + "," + _TYPED + ",\nrows AS (SELECT * FROM typed_archive WHERE " + row_filter + "),"
+            + _TAGS + """,
+counts AS (SELECT kind, term_id, count(*) AS n FROM mentions GROUP BY ALL),
+total AS (SELECT count(*) AS n FROM rows)
+SELECT i.kind, i.term_id, '""" + period + """' AS period, coalesce(c.n, 0) AS n_reports, total.n AS total_reports,
+       CASE WHEN total.n > 0 THEN coalesce(c.n, 0)::DOUBLE / total.n * 100 END AS pct
+FROM ids i LEFT JOIN counts c USING (kind, term_id) CROSS JOIN total
+""")
+
+
+REPORT_PREVALENCE_SQL = _prevalence_sql("true", "Global")
+REPORT_PREVALENCE_2024_SQL = _prevalence_sql("year(report_date) = 2024", "2024")
+
+PREVALENCE_BY_YEAR_SQL = "WITH " + _DICTIONARY + "," + _TYPED + """,
+rows AS (SELECT * FROM typed_archive WHERE report_date IS NOT NULL),""" + _TAGS + """,
+years AS (SELECT year(report_date) AS year, count(*) AS total FROM rows GROUP BY ALL),
+counts AS (
+  SELECT year(r.report_date) AS year, m.kind, m.term_id, count(*) AS n
+  FROM mentions m JOIN rows r USING (line_no) GROUP BY ALL
+)
+SELECT CAST(y.year AS VARCHAR) AS period, i.kind, i.term_id, coalesce(c.n, 0) AS n_reports, y.total AS total_reports,
+       coalesce(c.n, 0)::DOUBLE / y.total * 100 AS pct
+FROM ids i CROSS JOIN years y LEFT JOIN counts c ON c.year = y.year AND c.kind = i.kind AND c.term_id = i.term_id
+"""
+
+TERM_FIRST_SEEN_SQL = "WITH " + _DICTIONARY + "," + _TYPED + """,
+rows AS (SELECT * FROM typed_archive WHERE report_date IS NOT NULL),""" + _TAGS + """
+SELECT m.kind, m.term_id, min(r.report_date) AS first_date, max(r.report_date) AS last_date,
+       arg_min(r.code, (r.report_date, r.code)) AS first_code, count(*) AS n_reports
+FROM mentions m JOIN rows r USING (line_no) GROUP BY ALL
+"""
+
+PREVALENCE_BY_MATRIX_YEAR_SQL = "WITH " + _TYPED + """,
+years AS (SELECT year(report_date) AS year, count(*) AS total FROM typed_archive WHERE report_date IS NOT NULL GROUP BY ALL),
+m AS (SELECT unnest(['enterprise', 'ics', 'mobile']) AS matrix)
+SELECT CAST(y.year AS INTEGER) AS year, m.matrix,
+       (SELECT count(*) FROM typed_archive a WHERE year(a.report_date) = y.year AND list_contains(a.matrices, m.matrix)) AS n_reports,
+       y.total AS total_reports,
+       (SELECT count(*) FROM typed_archive a WHERE year(a.report_date) = y.year AND list_contains(a.matrices, m.matrix))::DOUBLE
+         / y.total * 100 AS pct
+FROM years y CROSS JOIN m
+"""
+
+_ALL_TAGS = ("tactics_enterprise || tactics_ics || tactics_mobile || techniques_enterprise || techniques_ics"
+             " || techniques_mobile")
+REPORTS_WITH_T6001_SQL = "WITH " + _TYPED + r"""
+SELECT line_no, code FROM typed_archive
+WHERE len(list_filter(""" + _ALL_TAGS + r""", t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0
+"""
+
+SEARCH_T6001_PREVALENCE_SQL = "WITH " + _TYPED + r"""
+SELECT 'T6001' AS term, 'Global' AS period,
+       count(*) FILTER (WHERE len(list_filter(""" + _ALL_TAGS + r""",
+                 t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0) AS n_reports,
+       count(*) AS total_reports,
+       count(*) FILTER (WHERE len(list_filter(""" + _ALL_TAGS + r""",
+                 t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0)::DOUBLE / count(*) * 100 AS pct
+FROM typed_archive
+"""
+
+ARCHIVE_UNKNOWN_IDS_SQL = "WITH " + _DICTIONARY + "," + _TYPED + """,
+stacked AS (
+  SELECT line_no, s.col AS "column", s.kind, s.matrix, unnest(s.ids) AS term_id FROM (
+    SELECT line_no, unnest([
+      {'col': 'tactics_enterprise', 'kind': 'tactic', 'matrix': 'enterprise', 'ids': tactics_enterprise},
+      {'col': 'tactics_ics', 'kind': 'tactic', 'matrix': 'ics', 'ids': tactics_ics},
+      {'col': 'tactics_mobile', 'kind': 'tactic', 'matrix': 'mobile', 'ids': tactics_mobile},
+      {'col': 'techniques_enterprise', 'kind': 'technique', 'matrix': 'enterprise', 'ids': techniques_enterprise},
+      {'col': 'techniques_ics', 'kind': 'technique', 'matrix': 'ics', 'ids': techniques_ics},
+      {'col': 'techniques_mobile', 'kind': 'technique', 'matrix': 'mobile', 'ids': techniques_mobile}]) AS s
+    FROM typed_archive)
+)
+SELECT "column", term_id, count(DISTINCT line_no) AS n_reports FROM stacked s
+WHERE NOT EXISTS (SELECT 1 FROM dictionary d WHERE d.matrix = s.matrix AND d.kind = s.kind AND d.term_id = s.term_id)
+GROUP BY ALL
+"""

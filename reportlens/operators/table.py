@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlens.operators.tagging import ordered_matrices
-from reportlens.sources.archive import FULL_COLUMNS, LAYER_COLUMNS, LIST_COLUMNS, TABLE_COLUMNS
+from reportlens.sources.archive import FULL_COLUMNS, LAYER_COLUMNS, LIST_COLUMNS, TABLE_COLUMNS, TYPED_ARCHIVE_CTE
 
 _EMPTY = F.array().cast("array<string>")
 
@@ -130,3 +130,26 @@ def filter_year(typed_archive: DataFrame, year: int) -> DataFrame:
     rows = typed_archive if year == 0 else typed_archive.where(year_range(F.col("report_date"), year))
     return rows.select("line_no", "code", "report_date")
 
+
+
+# DuckDB statements of the archive checks, used as test oracles.
+FILTER_YEAR_2024_SQL = "WITH " + TYPED_ARCHIVE_CTE + """
+SELECT line_no, code, report_date FROM typed_archive WHERE year(report_date) = 2024
+"""
+
+REPORT_DATE_PROBLEMS_SQL = r"""
+SELECT line_no, code, date_text,
+       CASE WHEN date_text IS NULL OR date_text = '' THEN 'missing' ELSE 'invalid' END AS problem
+FROM report_archive
+WHERE date_text IS NULL OR date_text = ''
+   OR NOT regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+   OR try_strptime(date_text, '%d/%m/%Y') IS NULL
+"""
+
+ARCHIVE_DUPLICATE_CODES_SQL = """
+SELECT code, count(*) AS n_rows, list_sort(list(line_no)) AS line_nos,
+       count(DISTINCT (title, date_text, url, matrix_text, tactics_enterprise, tactics_ics, tactics_mobile,
+                       techniques_enterprise, techniques_ics, techniques_mobile,
+                       layer_enterprise, layer_ics, layer_mobile)) = 1 AS identical
+FROM report_archive GROUP BY code HAVING count(*) > 1
+"""

@@ -65,3 +65,22 @@ def csv_lines(table: DataFrame, sep: str = ";") -> DataFrame:
     rows = spark.createDataFrame(numbered, "line_no bigint, line string")
     header = spark.createDataFrame([(1, sep.join(CSV_HEADER))], "line_no bigint, line string")
     return header.unionByName(rows)
+
+
+# DuckDB statement of read_report_archive over ``report_archive``; a test oracle.
+def _tuple_sql(col: str) -> str:
+    return f"coalesce(regexp_extract_all({col}, '''([^'']*)''', 1), []::VARCHAR[])"
+
+
+TYPED_ARCHIVE_CTE = """
+typed_archive AS (
+  SELECT line_no, code, title,
+         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(date_text, '%d/%m/%Y') AS DATE) END AS report_date,
+         url, """ + _tuple_sql("matrix_text") + " AS matrices, " + ", ".join(
+    f"{_tuple_sql(c)} AS {c}" for c in LIST_COLUMNS) + ", " + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in LAYER_COLUMNS) + """
+  FROM report_archive
+)"""
+
+READ_REPORT_ARCHIVE_SQL = "WITH " + TYPED_ARCHIVE_CTE + "\nSELECT * FROM typed_archive"

@@ -56,3 +56,20 @@ def read_stix_objects(objects: DataFrame) -> DataFrame:
 def stix_quarantine(objects: DataFrame) -> DataFrame:
     """The objects set aside: tactics and techniques that carry no usable ID."""
     return read_stix_objects(objects).where(~F.col("valid"))
+
+
+# DuckDB statement of the same result, over ``attack_objects``; a test oracle.
+LATEST_OBJECTS_CTE = """
+latest_objects AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY bundle, stix_id ORDER BY modified DESC, ord DESC) AS rn
+    FROM attack_objects) WHERE rn = 1
+)"""
+
+READ_STIX_OBJECTS_SQL = "WITH " + LATEST_OBJECTS_CTE + """
+SELECT regexp_replace(bundle, '-attack$', '') AS matrix, stix_id, ord, type, name, modified,
+       coalesce(revoked, false) AS revoked, coalesce(deprecated, false) AS deprecated,
+       external_references[1].external_id AS external_id,
+       NOT (type IN ('attack-pattern', 'x-kb-tactic') AND external_references[1].external_id IS NULL) AS valid
+FROM latest_objects
+"""
