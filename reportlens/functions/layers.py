@@ -30,7 +30,9 @@ PLATFORMS = {
     "mobile": ["Android", "iOS"],
 }
 
-_EMPTY = F.array().cast(T.ArrayType(T.StringType()))
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def platforms_of(matrix: Column) -> Column:
@@ -73,7 +75,7 @@ def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Col
     def technique(tid: Column) -> Column:
         return F.struct(
             tid.alias("techniqueID"), color.alias("color"), F.lit("").alias("comment"),
-            F.lit(True).alias("enabled"), _EMPTY.alias("metadata"), _EMPTY.alias("links"),
+            F.lit(True).alias("enabled"), empty_strings().alias("metadata"), empty_strings().alias("links"),
             F.lit(True).alias("showSubtechniques"),
         )
 
@@ -96,7 +98,7 @@ def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Col
             F.array(*[F.lit(c) for c in GRADIENT_COLORS]).alias("colors"),
             F.lit(GRADIENT_MIN).alias("minValue"), F.lit(GRADIENT_MAX).alias("maxValue"),
         ).alias("gradient"),
-        _EMPTY.alias("legendItems"), _EMPTY.alias("metadata"), _EMPTY.alias("links"),
+        empty_strings().alias("legendItems"), empty_strings().alias("metadata"), empty_strings().alias("links"),
         F.lit(False).alias("showTacticRowBackground"),
         F.lit(TACTIC_ROW_BACKGROUND).alias("tacticRowBackground"),
         F.lit(False).alias("selectTechniquesAcrossTactics"),

@@ -10,7 +10,7 @@ from reportlens.functions.layers import (
 )
 from reportlens.operators.tagging import MATRIX_ORDER
 
-_EMPTY = F.array().cast("array<string>")
+from reportlens.functions.layers import empty_strings
 
 
 def report_layers(tags: DataFrame, color: str = DEFAULT_COLOR) -> DataFrame:
@@ -103,8 +103,8 @@ def layer_tag_consistency(read_layers: DataFrame, typed_archive: DataFrame) -> D
     ])).alias("s")).select("code", "s.matrix", F.array_sort(F.array_distinct("s.ids")).alias("listed"))
     files = read_layers.where(F.col("valid") & F.col("code").isNotNull() & F.col("matrix").isNotNull())
     j = files.join(latest, ["code", "matrix"], "inner")
-    missing = F.array_sort(F.array_except("listed", F.coalesce("technique_ids", _EMPTY)))
-    extra = F.array_sort(F.array_except(F.coalesce("technique_ids", _EMPTY), "listed"))
+    missing = F.array_sort(F.array_except("listed", F.coalesce("technique_ids", empty_strings())))
+    extra = F.array_sort(F.array_except(F.coalesce("technique_ids", empty_strings()), "listed"))
     return j.select("file_name", "code", "matrix", missing.alias("missing"), extra.alias("extra"),
                     ((F.size(missing) == 0) & (F.size(extra) == 0)).alias("consistent"))
 

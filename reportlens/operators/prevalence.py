@@ -235,16 +235,21 @@ def matrix_of_terms_in_reports(terms: DataFrame, tags: DataFrame) -> DataFrame:
 from reportlens.operators.dictionary import DICTIONARY_CTE as _DICTIONARY
 from reportlens.sources.archive import TYPED_ARCHIVE_CTE as _TYPED
 
-_MENTION = r"regexp_matches(t.tag, '(^|[^\pL\pN_])' || regexp_escape(i.term_id) || '($|[^\pL\pN_])')"
+# A tag mentions an ID when, after every occurrence of the ID is replaced by a
+# marker character, some marker stands between non-word characters or the ends.
+_MENTION = (r"contains(t.tag, i.term_id) AND regexp_matches(replace(t.tag, i.term_id, chr(1)),"
+            r" '(^|[^\pL\pN_\x01])\x01($|[^\pL\pN_\x01])')")
 _TAGS = """
-ids AS (SELECT DISTINCT kind, term_id FROM dictionary),
+ids AS MATERIALIZED (SELECT DISTINCT kind, term_id FROM dictionary),
 tags AS (
   SELECT DISTINCT line_no, tag FROM (
     SELECT line_no, unnest(tactics_enterprise || tactics_ics || tactics_mobile
                            || techniques_enterprise || techniques_ics || techniques_mobile) AS tag
     FROM rows)
 ),
-mentions AS (SELECT DISTINCT t.line_no, i.kind, i.term_id FROM tags t JOIN ids i ON """ + _MENTION + ")"
+distinct_tags AS MATERIALIZED (SELECT DISTINCT tag FROM tags),
+tag_ids AS MATERIALIZED (SELECT t.tag, i.kind, i.term_id FROM distinct_tags t JOIN ids i ON """ + _MENTION + """),
+mentions AS (SELECT DISTINCT t.line_no, m.kind, m.term_id FROM tags t JOIN tag_ids m USING (tag))"""
 
 
 def _prevalence_sql(row_filter: str, period: str) -> str:
@@ -295,16 +300,16 @@ _ALL_TAGS = ("tactics_enterprise || tactics_ics || tactics_mobile || techniques_
              " || techniques_mobile")
 REPORTS_WITH_T6001_SQL = "WITH " + _TYPED + r"""
 SELECT line_no, code FROM typed_archive
-WHERE len(list_filter(""" + _ALL_TAGS + r""", t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0
+WHERE len(list_filter(""" + _ALL_TAGS + r""", lambda t: regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0
 """
 
 SEARCH_T6001_PREVALENCE_SQL = "WITH " + _TYPED + r"""
 SELECT 'T6001' AS term, 'Global' AS period,
        count(*) FILTER (WHERE len(list_filter(""" + _ALL_TAGS + r""",
-                 t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0) AS n_reports,
+                 lambda t: regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0) AS n_reports,
        count(*) AS total_reports,
        count(*) FILTER (WHERE len(list_filter(""" + _ALL_TAGS + r""",
-                 t -> regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0)::DOUBLE / count(*) * 100 AS pct
+                 lambda t: regexp_matches(t, '(^|[^\pL\pN_])T6001($|[^\pL\pN_])'))) > 0)::DOUBLE / count(*) * 100 AS pct
 FROM typed_archive
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportlens.operators.tagging import ordered_matrices
 from reportlens.sources.archive import FULL_COLUMNS, LAYER_COLUMNS, LIST_COLUMNS, TABLE_COLUMNS, TYPED_ARCHIVE_CTE
 
-_EMPTY = F.array().cast("array<string>")
+from reportlens.functions.layers import empty_strings
 
 
 def _list_spec():
@@ -31,8 +31,8 @@ def report_table(reports: DataFrame, inferred: DataFrame, tags: DataFrame) -> Da
     joined = reports.select("code", "title", "report_date", "url").join(matrices, "code", "left").join(lists, "code", "left")
     return joined.select(
         "code", "title", "report_date", "url",
-        F.coalesce("matrices", _EMPTY).alias("matrices"),
-        *[F.coalesce(c, _EMPTY).alias(c) for c in LIST_COLUMNS],
+        F.coalesce("matrices", empty_strings()).alias("matrices"),
+        *[F.coalesce(c, empty_strings()).alias(c) for c in LIST_COLUMNS],
     )
 
 
@@ -89,7 +89,7 @@ def report_table_changes(typed_archive: DataFrame, new_table: DataFrame, order:
               .when(F.col("in_old").isNull(), "new")
               .when(F.size(diff) == 0, "unchanged").otherwise("changed"))
     return j.select("code", change.alias("change"),
-                    F.when(change == "changed", diff).otherwise(_EMPTY).alias("changed_columns"))
+                    F.when(change == "changed", diff).otherwise(empty_strings()).alias("changed_columns"))
 
 
 def archive_duplicate_codes(archive: DataFrame) -> DataFrame:
