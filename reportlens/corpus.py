@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reportlens.operators import dictionary, matching, tagging
 from reportlens.operators.layers import report_layers
 from reportlens.operators.table import report_table
-from reportlens.session import configure
+from reportlens.session import configure, spread
 from reportlens.sources import pages as page_sources
 from reportlens.sources.archive import read_report_archive
 from reportlens.sources.tables import read_table
@@ -47,7 +47,7 @@ class Corpus:
     # pages and reports -------------------------------------------------------
     @cached_property
     def pages(self) -> DataFrame:
-        return self.table("advisory_pages")
+        return spread(self.table("advisory_pages"))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -56,7 +56,7 @@ class Corpus:
     @cached_property
     def reports(self) -> DataFrame:
         """One report per code: the latest good page and its text."""
-        latest = page_sources.latest_per_code(self.parsed, extra=("text",))
+        latest = spread(page_sources.latest_per_code(self.parsed, extra=("text",)), 2, "code")
         return latest.withColumn("keywords", matching.keyword_array(latest["text"])).checkpoint()
 
     @cached_property

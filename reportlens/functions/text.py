@@ -17,6 +17,11 @@ NOT_WORD_CLASS = r"[^\p{L}\p{N}_]"
 # One maximal word run, or one single non-word character. Every needle's join
 # key is one of these: its first word run, or its first character if it has none.
 KEY_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]"
+# Every "word, one separator, word" run that starts at a word start, overlapping
+# (a zero-width lookahead captures it). A needle that starts with such a run is
+# keyed by it, which narrows its candidates far more than its first word does.
+PAIR_KEY_PATTERN = r"(?<![\p{L}\p{N}_])(?=([\p{L}\p{N}_]+[^\p{L}\p{N}_][\p{L}\p{N}_]+))"
+NEEDLE_PAIR_PATTERN = r"^([\p{L}\p{N}_]+[^\p{L}\p{N}_][\p{L}\p{N}_]+)"
 BEFORE = r"(?<![\p{L}\p{N}_])"
 AFTER = r"(?![\p{L}\p{N}_])"
 # A word boundary in the Unicode sense, for patterns given as regular expressions.
@@ -66,14 +71,24 @@ def mentions(text: Column, needle: str, syntax: str = "literal") -> Column:
 
 
 def needle_key(needle: Column) -> Column:
-    """Join key of a needle: its first word run, else its first character."""
+    """Join key of a needle: its leading word-separator-word run, else its first word run, else its first character."""
+    pair = F.regexp_extract(needle, NEEDLE_PAIR_PATTERN, 1)
     first_word = F.regexp_extract(needle, r"[\p{L}\p{N}_]+", 0)
-    return F.when(first_word != "", first_word).otherwise(F.substring(needle, 1, 1))
+    return (F.when(pair != "", pair).when(first_word != "", first_word)
+            .otherwise(F.substring(needle, 1, 1)))
+
+
+def key_is_whole_needle(needle: Column) -> Column:
+    """True when the join key alone proves a mention: one word run, or exactly one word-separator-word run."""
+    return needle.rlike(r"^[\p{L}\p{N}_]+$") | (F.regexp_extract(needle, NEEDLE_PAIR_PATTERN, 1) == needle)
 
 
 def text_keys(text: Column) -> Column:
-    """Distinct join keys of a text: its word runs and its single non-word characters."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(KEY_PATTERN), 0))
+    """Distinct join keys of a text: its word runs, its single non-word characters and its word-separator-word runs."""
+    return F.array_distinct(F.concat(
+        F.regexp_extract_all(text, F.lit(KEY_PATTERN), 0),
+        F.regexp_extract_all(text, F.lit(PAIR_KEY_PATTERN), 1),
+    ))
 
 
 def keyword_pattern(word: str) -> str:

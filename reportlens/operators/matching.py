@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportlens.functions.text import (
-    MATRIX_WORDS, keyword_pattern, literal_pattern, mentions, needle_key, python_regex, text_keys,
+    MATRIX_WORDS, key_is_whole_needle, keyword_pattern, literal_pattern, mentions, needle_key, python_regex, text_keys,
 )
 
 HIT_COLUMNS = ["code", "matrix", "kind", "ord", "term_id"]
@@ -48,7 +48,7 @@ def needle_table(terms: DataFrame, by=("id", "name")) -> DataFrame:
     return needles.select(
         "*",
         needle_key(F.col("needle")).alias("key"),
-        F.col("needle").rlike(r"^[\p{L}\p{N}_]+$").alias("single"),
+        key_is_whole_needle(F.col("needle")).alias("single"),
         literal_pattern(F.col("needle")).alias("pattern"),
     )
 
@@ -67,9 +67,11 @@ def term_hits(reports: DataFrame, terms: DataFrame, by=("id", "name"),
     cols = [key_col, "matrix", "kind", "ord", "term_id", "by"]
     direct = candidates.where(F.col("single")).select(*cols)
     verified = (
-        candidates.where(~F.col("single")).select(*cols, "pattern")
+        candidates.where(~F.col("single")).select(*cols, "needle", "pattern")
         .join(reports.select(key_col, text_col), key_col)
-        .where(F.regexp_like(F.col(text_col), F.col("pattern")))
+        # A plain substring test first: most candidates share only the first word
+        # with the text, and it avoids compiling their pattern at all.
+        .where(F.col(text_col).contains(F.col("needle")) & F.regexp_like(F.col(text_col), F.col("pattern")))
         .select(*cols)
     )
     return direct.unionByName(verified)

@@ -41,3 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/reportlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, per_core: int = 2, *keys: str):
+    """``df`` spread over at least ``per_core`` partitions per core of the cluster.
+
+    For CPU-heavy steps (HTML parsing, text matching) on inputs that scan as
+    few partitions, such as a small file with one row group. A scan that
+    already has that many partitions is returned unchanged, so large inputs
+    pay no extra shuffle. With ``keys`` the rows are hash-partitioned by them.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
