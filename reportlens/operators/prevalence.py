@@ -187,15 +187,64 @@ def _technique_set(table: DataFrame) -> "Column":
 def term_cooccurrence(table: DataFrame) -> DataFrame:
     """Reports in which two techniques are tagged together, per unordered pair.
 
-    Pairs are formed inside each report's own technique set (bounded by the
-    dictionary), then counted with a map-side-combined aggregate; no join of the
-    tag table with itself.
+    Each task counts the pairs of its own reports in memory and emits one
+    partial count per distinct pair, so what is shuffled is bounded by the
+    dictionary (at most D*(D-1)/2 rows per task for D techniques), not by the
+    number of reports; a final sum per pair follows. No pair rows are
+    produced per report, and no join of the tag table with itself.
     """
-    ids = _technique_set(table)
-    pairs = table.select(ids.alias("ids")).select(F.explode(F.flatten(F.transform(
-        "ids", lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))
-    ))).alias("p"))
-    return pairs.groupBy("p.term_a", "p.term_b").agg(F.count("*").alias("n_reports"))
+    sets = table.select(_technique_set(table).alias("ids")).where(F.size("ids") > 1)
+    partial = sets.mapInPandas(_count_pairs, "term_a string, term_b string, n long")
+    return partial.groupBy("term_a", "term_b").agg(F.sum("n").cast("bigint").alias("n_reports"))
+
+
+# Pending pair codes per task before they are reduced to (code, count).
+_PAIR_FLUSH = 4_000_000
+
+
+def _reduce_pairs(codes, counts):
+    import numpy as np
+
+    unique, inverse = np.unique(codes, return_inverse=True)
+    return unique, np.bincount(inverse, weights=counts, minlength=len(unique)).astype(np.int64)
+
+
+def _count_pairs(batches):
+    """Partial pair counts of one partition's sorted technique sets."""
+    import numpy as np
+    import pandas as pd
+
+    index: dict[str, int] = {}
+    acc_codes = np.empty(0, dtype=np.int64)
+    acc_counts = np.empty(0, dtype=np.int64)
+    pending, n_pending = [], 0
+    triangles = {}
+
+    def flush():
+        nonlocal acc_codes, acc_counts, pending, n_pending
+        if pending:
+            new = np.concatenate(pending)
+            acc_codes, acc_counts = _reduce_pairs(np.concatenate([acc_codes, new]),
+                                                  np.concatenate([acc_counts, np.ones(len(new), dtype=np.int64)]))
+            pending, n_pending = [], 0
+
+    for pdf in batches:
+        for ids in pdf["ids"]:
+            k = len(ids)
+            idx = np.fromiter((index.setdefault(t, len(index)) for t in ids), dtype=np.int64, count=k)
+            if k not in triangles:
+                triangles[k] = np.triu_indices(k, 1)
+            i, j = triangles[k]
+            # Sets are sorted, so the element at i precedes the one at j.
+            pending.append((idx[i] << 32) | idx[j])
+            n_pending += len(i)
+            if n_pending >= _PAIR_FLUSH:
+                flush()
+    flush()
+    names = np.array(list(index), dtype=object)
+    yield pd.DataFrame({"term_a": names[acc_codes >> 32] if len(acc_codes) else [],
+                        "term_b": names[acc_codes & 0xFFFFFFFF] if len(acc_codes) else [],
+                        "n": acc_counts})
 
 
 def untagged_reports(table: DataFrame) -> DataFrame:
