@@ -70,11 +70,13 @@ PDF_PAGE_SCHEMA = T.StructType([
 
 
 def _default_extractor():
-    """A PDF text extractor from an installed library, or None."""
+    """A PDF text extractor: ``pypdf`` when installed, else the built-in one for simple text PDFs."""
     try:
-        from pypdf import PdfReader  # optional dependency
+        from pypdf import PdfReader
     except ImportError:
-        return None
+        from reportlens.functions.pdf import pdf_page_texts
+
+        return pdf_page_texts
     import io
 
     def extract(data: bytes):
@@ -88,8 +90,9 @@ def decode_pdf_files(binary_files: DataFrame, extractor: Callable[[bytes], list]
     """Binary PDF files ``(path, content)`` to one row per page, with an error row for a file that fails.
 
     ``extractor`` maps the bytes of one file to its page texts; without one the
-    optional ``pypdf`` package is used, and if that is missing every file
-    becomes an error row. Decoding runs on the executors, one file at a time.
+    optional ``pypdf`` package is used, and if that is missing the built-in
+    decoder of simple text PDFs. Decoding runs on the executors, one file at a
+    time; a file that cannot be decoded becomes one error row.
     """
     ext = extractor
 
