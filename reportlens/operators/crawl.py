@@ -98,3 +98,22 @@ def advisory_revisions(parsed_good: DataFrame) -> DataFrame:
         F.min("fetch_seq").alias("first_fetch_seq"), F.max("fetch_seq").alias("last_fetch_seq"),
         F.max(F.when(F.col("starts"), F.col("fetch_seq"))).alias("last_changed_seq"),
     )
+
+
+# DuckDB statements of two results above, used as test oracles: plain
+# aggregates and one unbounded window per URL instead of bucketed windows.
+URL_FETCH_HISTORY_SQL = """
+SELECT url, count(*) AS n_fetches, count(*) FILTER (WHERE status <> 200) AS n_failed,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_max(status, fetch_seq) AS latest_status, count(DISTINCT crawl_id) AS n_crawls
+FROM advisory_pages GROUP BY url
+"""
+
+OUT_OF_ORDER_FETCHES_SQL = """
+SELECT fetch_seq, url, fetched_at, newest_earlier_fetched_at FROM (
+  SELECT fetch_seq, url, fetched_at,
+         max(fetched_at) OVER (PARTITION BY url ORDER BY fetch_seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_earlier_fetched_at
+  FROM advisory_pages)
+WHERE newest_earlier_fetched_at > fetched_at
+"""

@@ -124,3 +124,58 @@ def match_raw_html_layers(parsed: DataFrame, pages: DataFrame, terms: DataFrame,
     j = per.join(tag_layers.select("code", "matrix", F.col("technique_ids").alias("tag_ids")), ["code", "matrix"], "left")
     return j.select("code", "matrix", "technique_ids",
                     (F.col("tag_ids").isNull() | (F.col("tag_ids") != F.col("technique_ids"))).alias("differs"))
+
+
+# DuckDB statements of two results above, used as test oracles.
+def _platform_cases() -> str:
+    from reportlens.functions.layers import PLATFORMS
+
+    return " ".join(
+        f"WHEN '{m}' THEN [" + ", ".join("'" + p + "'" for p in names) + "]" for m, names in PLATFORMS.items())
+
+
+VALIDATE_LAYER_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id, coalesce(layer_name, 'layer') AS layer_name, coalesce(lower(trim(matrix)), 'enterprise') AS matrix,
+         color_r, color_g, color_b, inputs,
+         color_r IS NULL AND color_g IS NULL AND color_b IS NULL AS no_color
+  FROM layer_requests
+), e AS (
+  SELECT *, CASE
+      WHEN matrix NOT IN ('enterprise', 'ics', 'mobile') THEN 'bad matrix'
+      WHEN NOT no_color AND (color_r IS NULL OR color_g IS NULL OR color_b IS NULL
+                             OR least(color_r, color_g, color_b) < 0 OR greatest(color_r, color_g, color_b) > 255)
+        THEN 'bad color'
+      WHEN len(inputs) = 0 THEN 'no inputs' END AS error
+  FROM r
+)
+SELECT request_id, layer_name, matrix,
+       CASE WHEN error IS NULL THEN matrix || '-attack' END AS domain,
+       CASE WHEN error IS NULL THEN CASE matrix """ + _platform_cases() + """ END END AS platforms,
+       CASE WHEN error IS NULL THEN CASE WHEN no_color THEN '#FFFF00'
+            ELSE '#' || upper(printf('%02x%02x%02x', color_r, color_g, color_b)) END END AS color,
+       error
+FROM e
+"""
+
+CLASSIFY_SOURCES_SQL = r"""
+WITH i AS (
+  SELECT request_id, CAST(p - 1 AS INTEGER) AS position, inputs[p] AS location
+  FROM (SELECT request_id, inputs, unnest(range(1, len(inputs) + 1)) AS p FROM layer_requests)
+), k AS (
+  SELECT *, string_split(location, '/')[-1] AS segment FROM i
+), c AS (
+  SELECT request_id, position, location, CASE
+      WHEN regexp_matches(location, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+') THEN 'url'
+      WHEN contains(segment, '.') AND lower(string_split(segment, '.')[-1]) = 'txt' THEN 'text'
+      WHEN contains(segment, '.') AND lower(string_split(segment, '.')[-1]) = 'pdf' THEN 'pdf'
+      ELSE 'unknown' END AS kind
+  FROM k
+)
+SELECT request_id, position, location, kind, CASE kind
+    WHEN 'url' THEN EXISTS (SELECT 1 FROM advisory_pages a WHERE a.status = 200 AND a.url = c.location)
+    WHEN 'text' THEN EXISTS (SELECT 1 FROM report_files f WHERE f.file_path = c.location)
+    WHEN 'pdf' THEN EXISTS (SELECT 1 FROM pdf_pages d WHERE d.file_path = c.location AND d.text IS NOT NULL)
+    ELSE false END AS loadable
+FROM c
+"""

@@ -119,3 +119,45 @@ def read_pdf_files(spark: SparkSession, paths, extractor=None) -> DataFrame:
     """Read PDFs with the ``binaryFile`` source and decode them into pages."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[pP][dD][fF]").load(paths)
     return decode_pdf_files(files, extractor)
+
+
+# DuckDB statements of three results above, used as test oracles.
+READ_TEXT_REPORTS_SQL = """
+SELECT file_path AS source, content AS text, CAST(length(content) AS INTEGER) AS n_chars FROM report_files
+"""
+
+PDF_PAGE_GAPS_SQL = """
+WITH f AS (
+  SELECT file_path, max(page_no) AS last_page, count(*) FILTER (WHERE extract_error IS NOT NULL) AS n_errors
+  FROM pdf_pages GROUP BY file_path
+), missing AS (
+  SELECT file_path, list_sort(list(n)) AS pages FROM (
+    SELECT f.file_path, unnest(range(1, coalesce(f.last_page, 0) + 1)) AS n FROM f) g
+  WHERE NOT EXISTS (SELECT 1 FROM pdf_pages p WHERE p.file_path = g.file_path AND p.page_no = g.n)
+  GROUP BY file_path
+), repeated AS (
+  SELECT file_path, list_sort(list(page_no)) AS pages FROM (
+    SELECT file_path, page_no FROM pdf_pages WHERE page_no IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  GROUP BY file_path
+)
+SELECT f.file_path, coalesce(m.pages, []) AS missing_pages, coalesce(r.pages, []) AS repeated_pages, f.n_errors
+FROM f LEFT JOIN missing m USING (file_path) LEFT JOIN repeated r USING (file_path)
+WHERE len(coalesce(m.pages, [])) > 0 OR len(coalesce(r.pages, [])) > 0 OR f.n_errors > 0
+"""
+
+ASSEMBLE_PDF_REPORTS_SQL = """
+WITH d AS (SELECT DISTINCT file_path, page_no, text, extract_error FROM pdf_pages),
+err AS (
+  SELECT file_path, arg_min(extract_error, (page_no IS NOT NULL, coalesce(page_no, 0), extract_error)) AS error
+  FROM d WHERE extract_error IS NOT NULL GROUP BY file_path
+),
+pages AS (
+  SELECT file_path, string_agg(coalesce(text, '') || chr(10), '' ORDER BY page_no, text) AS text,
+         CAST(count(DISTINCT page_no) AS INTEGER) AS n_pages
+  FROM d WHERE page_no IS NOT NULL GROUP BY file_path
+),
+files AS (SELECT DISTINCT file_path FROM d)
+SELECT files.file_path AS source, CASE WHEN err.error IS NULL THEN coalesce(pages.text, '') END AS text,
+       coalesce(pages.n_pages, 0) AS n_pages, err.error
+FROM files LEFT JOIN pages USING (file_path) LEFT JOIN err USING (file_path)
+"""
