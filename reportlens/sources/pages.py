@@ -79,3 +79,28 @@ def advisory_reports(pages: DataFrame, separator: str = "") -> DataFrame:
     to join tags back to text without another shuffle.
     """
     return latest_per_code(parsed_pages(pages, separator), extra=("text",))
+
+
+# DuckDB statement of page_text for the markup of the stored pages, a test
+# oracle: comments, scripts, styles, the doctype and tags are removed by
+# pattern, white space before the first text is dropped (an HTML5 parser
+# ignores it before the root element), then the character references those
+# pages use are decoded, '&amp;' last.
+PAGE_TEXT_SQL = r"""
+WITH stripped AS (
+  SELECT fetch_seq, url,
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
+      '(?s)<!--.*?-->', '', 'g'),
+      '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'),
+      '(?is)<style\b[^>]*>.*?</style\s*>', '', 'g'),
+      '(?s)<![^>]*>', '', 'g'),
+      '(?s)</?[A-Za-z][^>]*>', '', 'g') AS t
+  FROM advisory_pages
+)
+SELECT fetch_seq, url,
+  replace(replace(replace(replace(replace(replace(replace(replace(
+    ltrim(t, ' ' || chr(9) || chr(10) || chr(12) || chr(13)),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', chr(160)),
+    '&middot;', chr(183)), '&copy;', chr(169)), '&amp;', '&') AS text
+FROM stripped
+"""
