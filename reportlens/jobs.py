@@ -20,6 +20,8 @@ from reportlens.streaming import refresh
 
 # Defaults of the parameterised jobs.
 DEFAULT_TERM = "T6001"
+# Default needle of the text search: an ID the advisory pages mention often.
+DEFAULT_NEEDLE = "T6078"
 DEFAULT_YEAR = 2024
 
 
@@ -132,7 +134,7 @@ def out_of_order_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Matching and tagging -----------------------------------------------------------
 
-def mention_search(spark: SparkSession, data_dir: str, needle: str = DEFAULT_TERM, syntax: str = "literal") -> DataFrame:
+def mention_search(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE, syntax: str = "literal") -> DataFrame:
     return matching.mention_search(Corpus(spark, data_dir).reports, needle, syntax)
 
 

@@ -76,3 +76,15 @@ def test_modes_and_regex(spark):
     assert both == by_id | by_name
     as_regex = {(r.code, r.term_id) for r in matching.match_terms(reports, terms, "both", syntax="regex").collect()}
     assert as_regex == {("R0", "T6001.001"), ("R1", "T6003"), ("R2", "T6003")}
+
+
+def test_mention_search_literal_and_regex(spark):
+    reports = _reports(spark, ["uses T6001.002 here", "T6001/002", "xT6001.002", "T6001.0022", "see T6001"])
+    literal = sorted(r.code for r in matching.mention_search(reports, "T6001.002").collect())
+    as_regex = sorted(r.code for r in matching.mention_search(reports, "T6001.002", "regex").collect())
+    assert literal == ["R0"]
+    assert as_regex == ["R0", "R1"]
+    either = sorted(r.code for r in matching.mention_search(reports, "T6001(\\.002)?", "regex").collect())
+    assert either == ["R0", "R1", "R3", "R4"]  # "T6001" alone matches in "T6001.0022"
+    with pytest.raises(ValueError):
+        matching.mention_search(reports, "T6001", "glob")
