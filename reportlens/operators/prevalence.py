@@ -378,3 +378,18 @@ SELECT "column", term_id, count(DISTINCT line_no) AS n_reports FROM stacked s
 WHERE NOT EXISTS (SELECT 1 FROM dictionary d WHERE d.matrix = s.matrix AND d.kind = s.kind AND d.term_id = s.term_id)
 GROUP BY ALL
 """
+
+# tag_prevalence over freshly tagged reports: a report counts for a term when one
+# of its tags equals the term's ID or has it as the part before its first '.'.
+from reportlens.operators.tagging import TAGGING_CTE as _TAGGING
+
+TAG_PREVALENCE_SQL = "WITH " + _TAGGING + """,
+ids AS (SELECT DISTINCT kind, term_id FROM dictionary),
+tagged AS (SELECT DISTINCT code, term_id AS tag FROM tags),
+expanded AS (SELECT code, tag AS id FROM tagged UNION SELECT code, split_part(tag, '.', 1) FROM tagged),
+counts AS (SELECT i.kind, i.term_id, count(DISTINCT e.code) AS n FROM ids i JOIN expanded e ON e.id = i.term_id GROUP BY ALL),
+total AS (SELECT count(*) AS n FROM latest_pages)
+SELECT i.kind, i.term_id, 'Global' AS period, coalesce(c.n, 0) AS n_reports, total.n AS total_reports,
+       coalesce(c.n, 0)::DOUBLE / total.n * 100 AS pct
+FROM ids i LEFT JOIN counts c USING (kind, term_id) CROSS JOIN total
+"""

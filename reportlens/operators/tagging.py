@@ -58,3 +58,58 @@ def match_mode_comparison(terms: DataFrame, hits: DataFrame) -> DataFrame:
 def ordered_matrices(matrices) -> "F.Column":
     """A set of matrix names as an array in the order enterprise, ics, mobile."""
     return F.filter(F.array(*[F.lit(m) for m in MATRIX_ORDER]), lambda m: F.array_contains(matrices, m))
+
+
+# DuckDB statements of the matching and tagging results over the stored pages,
+# used as test oracles. A text mentions a needle when, after every occurrence of
+# the needle is replaced by a marker character, some marker stands between
+# non-word characters or the text ends; every (report, needle) pair is tested.
+from reportlens.operators.dictionary import DICTIONARY_CTE as _DICTIONARY
+from reportlens.sources.pages import PAGE_FIELDS_CTE as _FIELDS
+from reportlens.sources.pages import PAGE_TEXT_CTE as _TEXT
+
+_MARKED = r"'(^|[^\pL\pN_\x01])\x01($|[^\pL\pN_\x01])'"
+_KEYWORD = r"'(?i)(^|[^\pL\pN_])MATRIX($|[^\pL\pN_])'"
+
+TAGGING_CTE = _DICTIONARY + "," + _FIELDS + "," + _TEXT + """,
+reports AS MATERIALIZED (SELECT l.code, t.text FROM latest_pages l JOIN page_text t USING (fetch_seq)),
+needles AS (
+  SELECT matrix, kind, ord, term_id, 'id' AS via, term_id AS needle FROM dictionary WHERE coalesce(term_id, '') <> ''
+  UNION ALL
+  SELECT matrix, kind, ord, term_id, 'name', name FROM dictionary WHERE coalesce(name, '') <> ''
+),
+hits AS MATERIALIZED (
+  SELECT DISTINCT r.code, n.matrix, n.kind, n.ord, n.term_id, n.via FROM reports r JOIN needles n
+    ON contains(r.text, n.needle) AND regexp_matches(replace(r.text, n.needle, chr(1)), """ + _MARKED + """)
+),
+keyword_matrices AS (
+  SELECT code, 'enterprise' AS matrix FROM reports WHERE regexp_matches(text, """ + _KEYWORD.replace("MATRIX", "enterprise") + """)
+  UNION ALL SELECT code, 'ics' FROM reports WHERE regexp_matches(text, """ + _KEYWORD.replace("MATRIX", "ics") + """)
+  UNION ALL SELECT code, 'mobile' FROM reports WHERE regexp_matches(text, """ + _KEYWORD.replace("MATRIX", "mobile") + """)
+),
+id_matrices AS (SELECT DISTINCT code, matrix FROM hits WHERE via = 'id'),
+inferred AS (
+  SELECT code, matrix, 'id' AS source FROM id_matrices
+  UNION ALL
+  SELECT code, matrix, 'keyword' FROM keyword_matrices WHERE code NOT IN (SELECT code FROM id_matrices)
+),
+tags AS (SELECT DISTINCT h.code, h.matrix, h.kind, h.ord, h.term_id FROM hits h JOIN inferred i USING (code, matrix))"""
+
+MATCH_TERMS_ID_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits WHERE via = 'id'"
+MATCH_TERMS_NAME_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits WHERE via = 'name'"
+MATCH_TERMS_BOTH_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits"
+KEYWORD_MATRICES_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix FROM keyword_matrices"
+ID_MATRICES_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix FROM id_matrices"
+INFER_MATRICES_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix, source FROM inferred"
+TAG_REPORTS_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix, kind, ord, term_id FROM tags"
+
+REPORT_TABLE_SQL = "WITH " + TAGGING_CTE + """,
+inferred_lists AS (SELECT code, list(matrix) AS ms FROM inferred GROUP BY code)
+SELECT l.code, f.title, f.report_date, f.url,
+  list_filter(['enterprise', 'ics', 'mobile'], lambda m: list_contains(coalesce(il.ms, []), m)) AS matrices,
+""" + ",\n".join(
+    f"  coalesce((SELECT list(t.term_id ORDER BY t.ord) FROM tags t WHERE t.code = l.code AND t.matrix = '{m}'"
+    f" AND t.kind = '{k}'), []) AS {k}s_{m}"
+    for k in ("tactic", "technique") for m in ("enterprise", "ics", "mobile")) + """
+FROM latest_pages l JOIN checked_fields f USING (fetch_seq) LEFT JOIN inferred_lists il ON il.code = l.code
+"""

@@ -81,26 +81,77 @@ def advisory_reports(pages: DataFrame, separator: str = "") -> DataFrame:
     return latest_per_code(parsed_pages(pages, separator), extra=("text",))
 
 
-# DuckDB statement of page_text for the markup of the stored pages, a test
-# oracle: comments, scripts, styles, the doctype and tags are removed by
-# pattern, white space before the first text is dropped (an HTML5 parser
-# ignores it before the root element), then the character references those
-# pages use are decoded, '&amp;' last.
-PAGE_TEXT_SQL = r"""
-WITH stripped AS (
-  SELECT fetch_seq, url,
-    regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
-      '(?s)<!--.*?-->', '', 'g'),
-      '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'),
-      '(?is)<style\b[^>]*>.*?</style\s*>', '', 'g'),
-      '(?s)<![^>]*>', '', 'g'),
-      '(?s)</?[A-Za-z][^>]*>', '', 'g') AS t
+# DuckDB statements of page_text, page_fields and latest_advisory_pages for
+# the markup of the stored pages, test oracles written by pattern instead of a
+# parser: comments, scripts, styles, the doctype and tags are removed, white
+# space before the first text is dropped (an HTML5 parser ignores it before the
+# root element), then the character references those pages use are decoded,
+# '&amp;' last.
+_ENTITIES = (("&lt;", "'<'"), ("&gt;", "'>'"), ("&quot;", "'\"'"), ("&#39;", "chr(39)"),
+             ("&nbsp;", "chr(160)"), ("&middot;", "chr(183)"), ("&copy;", "chr(169)"), ("&amp;", "'&'"))
+
+
+def _decoded(expr: str) -> str:
+    for entity, char in _ENTITIES:
+        expr = f"replace({expr}, '{entity}', {char})"
+    return expr
+
+
+def _untagged(expr: str) -> str:
+    return f"regexp_replace({expr}, '(?s)</?[A-Za-z][^>]*>', '', 'g')"
+
+
+PAGE_TEXT_CTE = """
+page_text AS (
+  SELECT fetch_seq, url, """ + _decoded(r"""ltrim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+      regexp_replace(html,
+        '(?s)<!--.*?-->', '', 'g'),
+        '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'),
+        '(?is)<style\b[^>]*>.*?</style\s*>', '', 'g'),
+        '(?s)<![^>]*>', '', 'g'),
+        '(?s)</?[A-Za-z][^>]*>', '', 'g'), ' ' || chr(9) || chr(10) || chr(12) || chr(13))""") + """ AS text
   FROM advisory_pages
-)
-SELECT fetch_seq, url,
-  replace(replace(replace(replace(replace(replace(replace(replace(
-    ltrim(t, ' ' || chr(9) || chr(10) || chr(12) || chr(13)),
-    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', chr(160)),
-    '&middot;', chr(183)), '&copy;', chr(169)), '&amp;', '&') AS text
-FROM stripped
+)"""
+
+PAGE_TEXT_SQL = "WITH " + PAGE_TEXT_CTE + "\nSELECT * FROM page_text"
+
+_CODE_RE = (r'(?s)<div class="[^"]*\bc-field--name-field-alert-code\b[^"]*">.*?'
+            r'<div class="[^"]*\bc-field__content\b[^"]*">(.*?)</div>')
+_TITLE_RE = r'(?s)<h1 class="[^"]*\bc-page-title__title\b[^"]*"[^>]*>.*?<span[^>]*>(.*?)</span>'
+_DATE_RE = (r'(?s)<div class="[^"]*\bc-field--name-field-(?:release-date|last-updated)\b[^"]*">.*?'
+            r'<div class="[^"]*\bc-field__content\b[^"]*">.*?<time[^>]*>(.*?)</time>')
+
+
+def _field(pattern: str) -> str:
+    return _decoded(_untagged(f"regexp_extract(html, '{pattern}', 1)"))
+
+
+PAGE_FIELDS_CTE = f"""
+raw_fields AS (
+  SELECT fetch_seq, crawl_id, url, fetched_at, status,
+    CASE WHEN regexp_matches(html, '{_CODE_RE}') THEN replace({_field(_CODE_RE)}, ' ', '') END AS code,
+    CASE WHEN regexp_matches(html, '{_TITLE_RE}') THEN {_field(_TITLE_RE)} END AS title,
+    CASE WHEN regexp_matches(html, '{_DATE_RE}') THEN {_field(_DATE_RE)} END AS date_text
+  FROM advisory_pages
+),
+page_fields AS (
+  SELECT fetch_seq, crawl_id, url, fetched_at, status, code, title,
+    CAST(coalesce(try_strptime(date_text, '%B %d, %Y'), try_strptime(date_text, '%b %d, %Y'),
+                  try_strptime(date_text, '%Y-%m-%d'), try_strptime(date_text, '%d %B %Y')) AS DATE) AS report_date
+  FROM raw_fields
+),
+checked_fields AS (
+  SELECT *, CASE WHEN status <> 200 THEN 'http ' || status WHEN code IS NULL THEN 'no code'
+                 WHEN title IS NULL THEN 'no title' WHEN report_date IS NULL THEN 'no date' END AS error
+  FROM page_fields
+),
+latest_pages AS (
+  SELECT code, max(fetch_seq) AS fetch_seq, count(*) AS n_fetches FROM checked_fields WHERE error IS NULL GROUP BY code
+)"""
+
+PAGE_FIELDS_SQL = "WITH " + PAGE_FIELDS_CTE + "\nSELECT fetch_seq, url, code, title, report_date, error FROM checked_fields"
+
+LATEST_ADVISORY_PAGES_SQL = "WITH " + PAGE_FIELDS_CTE + """
+SELECT l.code, l.fetch_seq, f.url, f.title, f.report_date, l.n_fetches
+FROM latest_pages l JOIN checked_fields f USING (fetch_seq)
 """
