@@ -117,3 +117,19 @@ SELECT fetch_seq, url, fetched_at, newest_earlier_fetched_at FROM (
   FROM advisory_pages)
 WHERE newest_earlier_fetched_at > fetched_at
 """
+
+from reportlens.sources.pages import PAGE_FIELDS_CTE as _FIELDS
+from reportlens.sources.pages import PAGE_TEXT_CTE as _TEXT
+
+ADVISORY_REVISIONS_SQL = "WITH " + _FIELDS + "," + _TEXT + """,
+good AS (
+  SELECT f.code, f.fetch_seq, t.text,
+         lag(t.text) OVER (PARTITION BY f.code ORDER BY f.fetch_seq) AS prev,
+         row_number() OVER (PARTITION BY f.code ORDER BY f.fetch_seq) AS rn
+  FROM checked_fields f JOIN page_text t USING (fetch_seq) WHERE f.error IS NULL
+)
+SELECT code, count(*) AS n_fetches, count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM text) + 1 AS n_versions,
+       min(fetch_seq) AS first_fetch_seq, max(fetch_seq) AS last_fetch_seq,
+       max(fetch_seq) FILTER (WHERE rn = 1 OR prev IS DISTINCT FROM text) AS last_changed_seq
+FROM good GROUP BY code
+"""

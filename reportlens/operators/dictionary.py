@@ -242,3 +242,18 @@ UNION ALL
 SELECT regexp_replace(t.bundle, '-attack$', ''), NULL, NULL, t.stix_id, 'unreferenced'
 FROM tactic_ids t WHERE NOT EXISTS (SELECT 1 FROM refs r WHERE r.bundle = t.bundle AND r.tactic_ref = t.stix_id)
 """
+
+from reportlens.sources.dictionary_files import READ_USER_DICTIONARY_SQL as _USER
+
+DICTIONARY_DRIFT_SQL = "WITH " + DICTIONARY_CTE + """,
+user_dict AS (SELECT * FROM (""" + _USER + """) WHERE matrix <> 'compendium'),
+u AS (SELECT matrix, kind, term_id, list_sort(list(DISTINCT coalesce(name, chr(0)))) AS names, min(name) AS user_name
+      FROM user_dict GROUP BY ALL),
+b AS (SELECT matrix, kind, term_id, list_sort(list(DISTINCT coalesce(name, chr(0)))) AS names, min(name) AS built_name
+      FROM dictionary GROUP BY ALL)
+SELECT coalesce(u.matrix, b.matrix) AS matrix, coalesce(u.kind, b.kind) AS kind, coalesce(u.term_id, b.term_id) AS term_id,
+       CASE WHEN b.term_id IS NULL THEN 'added' WHEN u.term_id IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+       u.user_name, b.built_name
+FROM u FULL OUTER JOIN b ON u.matrix = b.matrix AND u.kind = b.kind AND u.term_id = b.term_id
+WHERE u.term_id IS NULL OR b.term_id IS NULL OR u.names <> b.names
+"""

@@ -393,3 +393,42 @@ SELECT i.kind, i.term_id, 'Global' AS period, coalesce(c.n, 0) AS n_reports, tot
        coalesce(c.n, 0)::DOUBLE / total.n * 100 AS pct
 FROM ids i LEFT JOIN counts c USING (kind, term_id) CROSS JOIN total
 """
+
+MATCH_MODE_COMPARISON_SQL = "WITH " + _TAGGING + """,
+per AS (SELECT code, matrix, kind, ord, bool_or(via = 'id') AS i, bool_or(via = 'name') AS n FROM hits GROUP BY ALL)
+SELECT d.matrix, d.kind, d.ord, d.term_id,
+       count(p.code) FILTER (WHERE p.i AND NOT p.n) AS by_id_only,
+       count(p.code) FILTER (WHERE p.n AND NOT p.i) AS by_name_only,
+       count(p.code) FILTER (WHERE p.i AND p.n) AS by_both
+FROM dictionary d LEFT JOIN per p USING (matrix, kind, ord) GROUP BY ALL
+"""
+
+MATRIX_OF_TERMS_IN_REPORTS_SQL = "WITH " + _TAGGING + """,
+used AS (SELECT matrix, kind, count(DISTINCT term_id) AS n FROM tags GROUP BY ALL)
+SELECT d.matrix, d.kind, count(DISTINCT d.term_id) AS n_terms, coalesce(any_value(u.n), 0) AS n_used,
+       coalesce(any_value(u.n), 0)::DOUBLE / count(DISTINCT d.term_id) * 100 AS pct_used
+FROM dictionary d LEFT JOIN used u USING (matrix, kind) GROUP BY d.matrix, d.kind
+"""
+
+UNTAGGED_REPORTS_SQL = "WITH " + _TAGGING + """
+SELECT l.code, CASE WHEN NOT EXISTS (SELECT 1 FROM inferred i WHERE i.code = l.code) THEN 'no matrix'
+                    ELSE 'no term in inferred matrices' END AS reason
+FROM latest_pages l WHERE NOT EXISTS (SELECT 1 FROM tags t WHERE t.code = l.code)
+"""
+
+TACTIC_TECHNIQUE_PROFILE_SQL = "WITH " + _TAGGING + """
+SELECT i.code, i.matrix,
+  CAST((SELECT count(*) FROM tags t WHERE t.code = i.code AND t.matrix = i.matrix AND t.kind = 'tactic') AS INTEGER)
+    AS n_tactics,
+  CAST((SELECT count(*) FROM tags t WHERE t.code = i.code AND t.matrix = i.matrix AND t.kind = 'technique') AS INTEGER)
+    AS n_techniques,
+  CAST((SELECT count(*) FROM tags t WHERE t.code = i.code AND t.matrix = i.matrix AND t.kind = 'technique'
+        AND contains(t.term_id, '.')) AS INTEGER) AS n_subtechniques
+FROM inferred i
+"""
+
+TERM_COOCCURRENCE_SQL = "WITH " + _TAGGING + """,
+technique_sets AS (SELECT DISTINCT code, term_id FROM tags WHERE kind = 'technique')
+SELECT a.term_id AS term_a, b.term_id AS term_b, count(*) AS n_reports
+FROM technique_sets a JOIN technique_sets b ON a.code = b.code AND a.term_id < b.term_id GROUP BY ALL
+"""

@@ -153,3 +153,16 @@ SELECT code, count(*) AS n_rows, list_sort(list(line_no)) AS line_nos,
                        layer_enterprise, layer_ics, layer_mobile)) = 1 AS identical
 FROM report_archive GROUP BY code HAVING count(*) > 1
 """
+
+from reportlens.sources.pages import PAGE_FIELDS_CTE as _FIELDS
+
+UPSERT_REPORTS_SQL = "WITH " + _FIELDS + """,
+arrivals AS (
+  SELECT code, 0 AS rnk, line_no AS seq FROM report_archive
+  UNION ALL
+  SELECT code, 1, fetch_seq FROM checked_fields WHERE error IS NULL
+)
+SELECT code, CASE WHEN rnk = 0 THEN 'archive' ELSE 'page' END AS source,
+       CASE WHEN rnk = 0 THEN seq END AS line_no, CASE WHEN rnk = 1 THEN seq END AS fetch_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY rnk DESC, seq DESC) AS r FROM arrivals) WHERE r = 1
+"""
