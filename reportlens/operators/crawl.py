@@ -133,3 +133,42 @@ SELECT code, count(*) AS n_fetches, count(*) FILTER (WHERE rn > 1 AND prev IS DI
        max(fetch_seq) FILTER (WHERE rn = 1 OR prev IS DISTINCT FROM text) AS last_changed_seq
 FROM good GROUP BY code
 """
+
+# Listing pages by pattern: teaser rows are taken after the start of the first
+# view element, in document order; the last-page number from the pager link.
+_VIEW_START = '<div class="c-view">'
+_ROW_LINK = r'<div class="[^"]*\bc-teaser__row\b[^"]*">\s*<a [^>]*href="([^"]*)"'
+_LAST_PAGE = r'<a [^>]*class="[^"]*\bc-pager__link--last\b[^"]*"[^>]*href="[^"]*page=([0-9]+)'
+
+LISTING_LINKS_CTE = f"""
+listing_rows AS (
+  SELECT fetch_seq, url, regexp_extract_all(substr(html, strpos(html, '{_VIEW_START}')), '{_ROW_LINK}', 1) AS hrefs
+  FROM listing_pages WHERE strpos(html, '{_VIEW_START}') > 0
+),
+listing_links AS (
+  SELECT fetch_seq, CAST(p - 1 AS INTEGER) AS position,
+         CASE WHEN starts_with(hrefs[p], '/')
+              THEN 'https://' || regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^@/?#]*@)?([^/?#:]*)', 1) || hrefs[p]
+              ELSE hrefs[p] END AS url
+  FROM (SELECT *, unnest(range(1, len(hrefs) + 1)) AS p FROM listing_rows)
+)"""
+
+LISTING_LINKS_SQL = "WITH " + LISTING_LINKS_CTE + "\nSELECT * FROM listing_links"
+
+LISTING_PAGE_URLS_SQL = f"""
+WITH last AS (
+  SELECT regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)', 1) AS origin,
+         TRY_CAST(regexp_extract(html, '{_LAST_PAGE}', 1) AS INTEGER) AS n
+  FROM listing_pages WHERE regexp_matches(html, '{_LAST_PAGE}')
+), pages AS (SELECT origin, unnest(range(0, n + 1)) AS page_no FROM last WHERE n IS NOT NULL)
+SELECT CAST(page_no AS INTEGER) AS page_no, min(origin || '/news-events/cybersecurity-advisories?page=' || page_no) AS url
+FROM pages GROUP BY page_no
+"""
+
+CRAWL_GAPS_SQL = "WITH " + LISTING_LINKS_CTE + r""",
+listed AS (SELECT DISTINCT regexp_replace(split_part(url, '?', 1), '/$', '') AS url FROM listing_links WHERE url IS NOT NULL),
+fetched AS (SELECT DISTINCT regexp_replace(split_part(url, '?', 1), '/$', '') AS url FROM advisory_pages)
+SELECT url, 'listed_not_fetched' AS gap FROM listed WHERE url NOT IN (SELECT url FROM fetched)
+UNION ALL
+SELECT url, 'fetched_not_listed' FROM fetched WHERE url NOT IN (SELECT url FROM listed)
+"""

@@ -155,3 +155,7 @@ LATEST_ADVISORY_PAGES_SQL = "WITH " + PAGE_FIELDS_CTE + """
 SELECT l.code, l.fetch_seq, f.url, f.title, f.report_date, l.n_fetches
 FROM latest_pages l JOIN checked_fields f USING (fetch_seq)
 """
+
+PAGE_EXTRACTION_ERRORS_SQL = "WITH " + PAGE_FIELDS_CTE + """
+SELECT fetch_seq, crawl_id, url, fetched_at, error FROM checked_fields WHERE error IS NOT NULL
+"""
