@@ -179,3 +179,38 @@ SELECT request_id, position, location, kind, CASE kind
     ELSE false END AS loadable
 FROM c
 """
+
+
+from reportlens.sources.archive import TYPED_ARCHIVE_CTE as _TYPED
+from reportlens.sources.layer_files import READ_LAYER_FILES_CTE as _READ_LAYERS
+
+STALE_LAYER_FILES_SQL = "WITH " + _READ_LAYERS + """,
+reasons AS (
+  SELECT file_name, CASE
+    WHEN NOT valid THEN 'invalid json'
+    WHEN code IS NULL THEN 'no code'
+    WHEN NOT EXISTS (SELECT 1 FROM report_archive a WHERE a.code = f.code)
+      OR EXISTS (SELECT 1 FROM report_archive a WHERE a.code = f.code AND coalesce(CASE f.matrix
+           WHEN 'enterprise' THEN a.layer_enterprise WHEN 'ics' THEN a.layer_ics WHEN 'mobile' THEN a.layer_mobile END, '') = '')
+      THEN 'no report' END AS reason
+  FROM read_layer_files f
+)
+SELECT file_name, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+LAYER_TAG_CONSISTENCY_SQL = "WITH " + _READ_LAYERS + "," + _TYPED + """,
+latest AS (SELECT * FROM typed_archive QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1),
+pairs AS (
+  SELECT f.file_name, f.code, f.matrix, coalesce(f.technique_ids, []) AS ids,
+         CASE f.matrix WHEN 'enterprise' THEN a.techniques_enterprise WHEN 'ics' THEN a.techniques_ics
+                       ELSE a.techniques_mobile END AS listed
+  FROM read_layer_files f JOIN latest a ON a.code = f.code
+  WHERE f.valid AND f.matrix IN ('enterprise', 'ics', 'mobile')
+)
+SELECT file_name, code, matrix,
+       list_sort(list_distinct(list_filter(listed, lambda x: NOT list_contains(ids, x)))) AS missing,
+       list_sort(list_distinct(list_filter(ids, lambda x: NOT list_contains(listed, x)))) AS extra,
+       len(list_filter(listed, lambda x: NOT list_contains(ids, x))) = 0
+         AND len(list_filter(ids, lambda x: NOT list_contains(listed, x))) = 0 AS consistent
+FROM pairs
+"""

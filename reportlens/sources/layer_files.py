@@ -49,3 +49,26 @@ def write_layer_files(layers: DataFrame, out_dir: str) -> None:
     docs = layer_documents(layers).dropDuplicates(["file_name"])
     (docs.repartition("file_name").select("file_name", F.col("json_text").alias("value"))
      .write.mode("overwrite").partitionBy("file_name").text(out_dir))
+
+
+# DuckDB statement of read_layer_files with DuckDB's JSON functions; a test oracle.
+_LAYER_FILE_NAME = r"^(.*)-(enterprise|ics|mobile)\.json$"
+
+READ_LAYER_FILES_CTE = r"""
+checked_layer_files AS (
+  SELECT file_name, valid, CASE WHEN valid THEN json_text END AS doc FROM (
+    SELECT file_name, json_text,
+           CASE WHEN coalesce(json_valid(json_text), false) THEN json_type(json_text) = 'OBJECT' ELSE false END AS valid
+    FROM layer_files)
+),
+read_layer_files AS (
+  SELECT file_name, valid,
+    CASE WHEN valid THEN json_extract_string(doc, '$.name') END AS layer_name,
+    CASE WHEN valid THEN regexp_replace(json_extract_string(doc, '$.domain'), '-attack$', '') END AS matrix,
+    CASE WHEN valid THEN nullif(regexp_extract(file_name, '""" + _LAYER_FILE_NAME + r"""', 1), '') END AS code,
+    CASE WHEN valid THEN coalesce(list_sort(list_distinct(list_filter(
+      json_extract_string(doc, '$.techniques[*].techniqueID'), lambda x: x IS NOT NULL))), []) END AS technique_ids
+  FROM checked_layer_files
+)"""
+
+READ_LAYER_FILES_SQL = "WITH " + READ_LAYER_FILES_CTE + "\nSELECT * FROM read_layer_files"
