@@ -113,3 +113,7 @@ SELECT l.code, f.title, f.report_date, f.url,
     for k in ("tactic", "technique") for m in ("enterprise", "ics", "mobile")) + """
 FROM latest_pages l JOIN checked_fields f USING (fetch_seq) LEFT JOIN inferred_lists il ON il.code = l.code
 """
+
+MENTION_SEARCH_T6078_SQL = "WITH " + _FIELDS + "," + _TEXT + """,
+reports AS (SELECT l.code, t.text FROM latest_pages l JOIN page_text t USING (fetch_seq))
+SELECT code FROM reports WHERE contains(text, 'T6078') AND regexp_matches(replace(text, 'T6078', chr(1)), """ + _MARKED + ")"
