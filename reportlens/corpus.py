@@ -1,6 +1,6 @@
 """The shared intermediate tables of one data folder, built lazily and at most once per object.
 
-Three tables are materialised with ``checkpoint()`` into the cluster's shared
+Three tables are materialised (persisted, then checkpointed) into the cluster's shared
 checkpoint folder the first time a job needs them: the dictionary (small, read
 by every matching job), the reports (one per code, with the parsed text: HTML
 is parsed once, not once per consumer) and the hit table (report x dictionary
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reportlens.operators import dictionary, matching, tagging
 from reportlens.operators.layers import report_layers
 from reportlens.operators.table import report_table
-from reportlens.session import configure, spread
+from reportlens.session import configure, materialize, spread
 from reportlens.sources import pages as page_sources
 from reportlens.sources.archive import read_report_archive
 from reportlens.sources.tables import read_table
@@ -42,7 +42,7 @@ class Corpus:
 
     @cached_property
     def terms(self) -> DataFrame:
-        return dictionary.build_attack_dictionary(self.objects).checkpoint()
+        return materialize(dictionary.build_attack_dictionary(self.objects))
 
     # pages and reports -------------------------------------------------------
     @cached_property
@@ -57,11 +57,11 @@ class Corpus:
     def reports(self) -> DataFrame:
         """One report per code: the latest good page and its text."""
         latest = spread(page_sources.latest_per_code(self.parsed, extra=("text",)), 2, "code")
-        return latest.withColumn("keywords", matching.keyword_array(latest["text"])).checkpoint()
+        return materialize(latest.withColumn("keywords", matching.keyword_array(latest["text"])))
 
     @cached_property
     def hits(self) -> DataFrame:
-        return matching.term_hits(self.reports, self.terms).checkpoint()
+        return materialize(matching.term_hits(self.reports, self.terms))
 
     @cached_property
     def inferred(self) -> DataFrame:

@@ -55,3 +55,19 @@ def spread(df, per_core: int = 2, *keys: str):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
+
+
+def materialize(df):
+    """``df`` written to the shared checkpoint folder, its lineage cut, computed once.
+
+    A reliable checkpoint writes the data in a second job after the first one
+    counts it; persisting first lets that job read the computed blocks instead
+    of running the plan again. The blocks are released once the files exist,
+    and a lost executor then costs only a re-read of those files.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
