@@ -78,3 +78,38 @@ def write_request_layers(layers: DataFrame, out_dir: str) -> None:
     accepted = layers.where(F.col("error").isNull())
     latest = accepted.groupBy("layer_name").agg(F.max_by("layer_json", "request_id").alias("layer_json"))
     write_layer_files(latest, out_dir)
+
+
+# DuckDB statement of merge_hits, a test oracle: every loadable input text of an
+# accepted request against every technique ID and name of its matrix, by the
+# marker test of the tagging oracles.
+from reportlens.operators.dictionary import DICTIONARY_CTE as _DICTIONARY
+from reportlens.operators.layers import CLASSIFY_SOURCES_SQL as _CLASSIFY
+from reportlens.operators.layers import VALIDATE_LAYER_REQUESTS_SQL as _VALIDATE
+from reportlens.operators.tagging import _MARKED
+from reportlens.sources.documents import ASSEMBLE_PDF_REPORTS_SQL as _ASSEMBLE
+from reportlens.sources.pages import PAGE_TEXT_CTE as _TEXT
+
+MERGE_HITS_SQL = "WITH " + _DICTIONARY + "," + _TEXT + """,
+classified AS (""" + _CLASSIFY + """),
+validated AS (""" + _VALIDATE + """),
+assembled AS (""" + _ASSEMBLE + """),
+latest_url AS (SELECT url, max(fetch_seq) AS fetch_seq FROM advisory_pages WHERE status = 200 GROUP BY url),
+texts AS (
+  SELECT c.request_id, c.location, CASE c.kind
+      WHEN 'url' THEN (SELECT t.text FROM latest_url l JOIN page_text t USING (fetch_seq) WHERE l.url = c.location)
+      WHEN 'text' THEN (SELECT f.content FROM report_files f WHERE f.file_path = c.location)
+      WHEN 'pdf' THEN (SELECT p.text FROM assembled p WHERE p.source = c.location) END AS text
+  FROM classified c WHERE c.loadable
+),
+needles AS (
+  SELECT matrix, term_id, term_id AS needle FROM dictionary WHERE kind = 'technique' AND coalesce(term_id, '') <> ''
+  UNION ALL
+  SELECT matrix, term_id, name FROM dictionary WHERE kind = 'technique' AND coalesce(name, '') <> ''
+)
+SELECT t.request_id, n.term_id, count(DISTINCT t.location) AS n_inputs
+FROM texts t JOIN validated v ON v.request_id = t.request_id AND v.error IS NULL
+JOIN needles n ON n.matrix = v.matrix AND contains(t.text, n.needle)
+  AND regexp_matches(replace(t.text, n.needle, chr(1)), """ + _MARKED + """)
+GROUP BY ALL
+"""
