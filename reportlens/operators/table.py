@@ -166,3 +166,26 @@ SELECT code, CASE WHEN rnk = 0 THEN 'archive' ELSE 'page' END AS source,
        CASE WHEN rnk = 0 THEN seq END AS line_no, CASE WHEN rnk = 1 THEN seq END AS fetch_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY rnk DESC, seq DESC) AS r FROM arrivals) WHERE r = 1
 """
+
+# report_table_changes: the batch (status-200 pages with a code) tagged by the
+# oracle chain, compared column by column with each code's last stored row.
+from reportlens.operators.tagging import report_table_select as _report_rows
+from reportlens.operators.tagging import tagging_cte as _tagging
+
+_COMPARED = ["title", "report_date", "url", "matrices", *LIST_COLUMNS]
+
+REPORT_TABLE_CHANGES_SQL = "WITH " + _tagging("batch_pages") + "," + TYPED_ARCHIVE_CTE + """,
+fresh AS (""" + _report_rows("batch_pages") + """),
+old AS (SELECT * FROM typed_archive QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1),
+codes AS (SELECT code FROM fresh UNION SELECT code FROM old),
+compared AS (
+  SELECT c.code, f.code IS NOT NULL AS fresh_row, o.code IS NOT NULL AS old_row,
+         list_filter([""" + ", ".join(
+    f"CASE WHEN f.{x} IS DISTINCT FROM o.{x} THEN '{x}' END" for x in _COMPARED) + """], lambda x: x IS NOT NULL) AS diff
+  FROM codes c LEFT JOIN fresh f ON f.code = c.code LEFT JOIN old o ON o.code = c.code
+)
+SELECT code, CASE WHEN NOT fresh_row THEN 'kept' WHEN NOT old_row THEN 'new'
+                  WHEN len(diff) = 0 THEN 'unchanged' ELSE 'changed' END AS change,
+       CASE WHEN fresh_row AND old_row AND len(diff) > 0 THEN diff ELSE [] END AS changed_columns
+FROM compared
+"""

@@ -71,8 +71,10 @@ from reportlens.sources.pages import PAGE_TEXT_CTE as _TEXT
 _MARKED = r"'(^|[^\pL\pN_\x01])\x01($|[^\pL\pN_\x01])'"
 _KEYWORD = r"'(?i)(^|[^\pL\pN_])MATRIX($|[^\pL\pN_])'"
 
-TAGGING_CTE = _DICTIONARY + "," + _FIELDS + "," + _TEXT + """,
-reports AS MATERIALIZED (SELECT l.code, t.text FROM latest_pages l JOIN page_text t USING (fetch_seq)),
+def tagging_cte(pages: str = "latest_pages") -> str:
+    """The matching and tagging chain over one page per code, taken from the CTE named ``pages``."""
+    return _DICTIONARY + "," + _FIELDS + "," + _TEXT + """,
+reports AS MATERIALIZED (SELECT l.code, t.text FROM """ + pages + """ l JOIN page_text t USING (fetch_seq)),
 needles AS (
   SELECT matrix, kind, ord, term_id, 'id' AS via, term_id AS needle FROM dictionary WHERE coalesce(term_id, '') <> ''
   UNION ALL
@@ -95,6 +97,9 @@ inferred AS (
 ),
 tags AS (SELECT DISTINCT h.code, h.matrix, h.kind, h.ord, h.term_id FROM hits h JOIN inferred i USING (code, matrix))"""
 
+
+TAGGING_CTE = tagging_cte()
+
 MATCH_TERMS_ID_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits WHERE via = 'id'"
 MATCH_TERMS_NAME_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits WHERE via = 'name'"
 MATCH_TERMS_BOTH_SQL = "WITH " + TAGGING_CTE + "\nSELECT DISTINCT code, matrix, kind, ord, term_id FROM hits"
@@ -103,17 +108,22 @@ ID_MATRICES_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix FROM id_matrice
 INFER_MATRICES_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix, source FROM inferred"
 TAG_REPORTS_SQL = "WITH " + TAGGING_CTE + "\nSELECT code, matrix, kind, ord, term_id FROM tags"
 
-REPORT_TABLE_SQL = "WITH " + TAGGING_CTE + """,
-inferred_lists AS (SELECT code, list(matrix) AS ms FROM inferred GROUP BY code)
+def report_table_select(pages: str = "latest_pages") -> str:
+    """The wide report rows of the codes in the CTE named ``pages``; needs the chain of :func:`tagging_cte`."""
+    return """
 SELECT l.code, f.title, f.report_date, f.url,
   list_filter(['enterprise', 'ics', 'mobile'], lambda m: list_contains(coalesce(il.ms, []), m)) AS matrices,
 """ + ",\n".join(
     f"  coalesce((SELECT list(t.term_id ORDER BY t.ord) FROM tags t WHERE t.code = l.code AND t.matrix = '{m}'"
     f" AND t.kind = '{k}'), []) AS {k}s_{m}"
     for k in ("tactic", "technique") for m in ("enterprise", "ics", "mobile")) + """
-FROM latest_pages l JOIN checked_fields f USING (fetch_seq) LEFT JOIN inferred_lists il ON il.code = l.code
+FROM """ + pages + """ l JOIN checked_fields f USING (fetch_seq)
+LEFT JOIN (SELECT code, list(matrix) AS ms FROM inferred GROUP BY code) il ON il.code = l.code
 """
 
+
+REPORT_TABLE_SQL = "WITH " + TAGGING_CTE + report_table_select()
+
 MENTION_SEARCH_T6078_SQL = "WITH " + _FIELDS + "," + _TEXT + """,
 reports AS (SELECT l.code, t.text FROM latest_pages l JOIN page_text t USING (fetch_seq))
 SELECT code FROM reports WHERE contains(text, 'T6078') AND regexp_matches(replace(text, 'T6078', chr(1)), """ + _MARKED + ")"

@@ -147,6 +147,10 @@ checked_fields AS (
 ),
 latest_pages AS (
   SELECT code, max(fetch_seq) AS fetch_seq, count(*) AS n_fetches FROM checked_fields WHERE error IS NULL GROUP BY code
+),
+batch_pages AS (
+  SELECT code, max(fetch_seq) AS fetch_seq FROM checked_fields WHERE status = 200 AND coalesce(code, '') <> ''
+  GROUP BY code
 )"""
 
 PAGE_FIELDS_SQL = "WITH " + PAGE_FIELDS_CTE + "\nSELECT fetch_seq, url, code, title, report_date, error FROM checked_fields"
