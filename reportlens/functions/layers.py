@@ -110,3 +110,26 @@ def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Col
 def layer_json(name: Column, matrix: Column, technique_ids: Column, color: Column) -> Column:
     """The layer document as JSON text."""
     return F.to_json(layer_struct(name, matrix, technique_ids, color))
+
+
+def layer_json_sql(name: str, matrix: str, ids: str, color: str) -> str:
+    """DuckDB expression of the same layer document as compact JSON text, for test oracles."""
+    def lit_list(values):
+        return "[" + ", ".join("'" + v + "'" for v in values) + "]::VARCHAR[]"
+
+    platforms = "CASE " + matrix + " " + " ".join(
+        f"WHEN '{m}' THEN {lit_list(names)}" for m, names in PLATFORMS.items()) + " END"
+    versions = "{" + ", ".join(f"'{k}': '{v}'" for k, v in VERSIONS.items()) + "}"
+    technique = ("{'techniqueID': t, 'color': " + color + ", 'comment': '', 'enabled': true, "
+                 "'metadata': []::VARCHAR[], 'links': []::VARCHAR[], 'showSubtechniques': true}")
+    return ("to_json({'name': " + name + ", 'versions': " + versions + ", 'domain': " + matrix + " || '-attack', "
+            "'description': '', 'filters': {'platforms': " + platforms + "}, 'sorting': 0, "
+            "'layout': {'layout': 'side', 'aggregateFunction': 'average', 'showID': false, 'showName': true, "
+            "'showAggregateScores': false, 'countUnscored': false, 'expandedSubtechniques': 'none'}, "
+            "'hideDisabled': false, 'techniques': list_transform(" + ids + ", lambda t: " + technique + "), "
+            "'gradient': {'colors': " + lit_list(GRADIENT_COLORS) + ", 'minValue': " + str(GRADIENT_MIN)
+            + ", 'maxValue': " + str(GRADIENT_MAX) + "}, "
+            "'legendItems': []::VARCHAR[], 'metadata': []::VARCHAR[], 'links': []::VARCHAR[], "
+            "'showTacticRowBackground': false, 'tacticRowBackground': '" + TACTIC_ROW_BACKGROUND + "', "
+            "'selectTechniquesAcrossTactics': false, 'selectSubtechniquesWithParent': false, "
+            "'selectVisibleTechniques': false})")

@@ -214,3 +214,33 @@ SELECT file_name, code, matrix,
          AND len(list_filter(ids, lambda x: NOT list_contains(listed, x))) = 0 AS consistent
 FROM pairs
 """
+
+from reportlens.functions.layers import layer_json_sql as _layer_json
+from reportlens.operators.tagging import TAGGING_CTE as _TAGGING
+
+REPORT_LAYERS_SQL = "WITH " + _TAGGING + """,
+per AS (SELECT code, matrix, list_sort(list(DISTINCT term_id)) AS ids FROM tags WHERE kind = 'technique' GROUP BY ALL)
+SELECT code, matrix, code || '-' || matrix AS layer_name, ids AS technique_ids,
+       """ + _layer_json("code || '-' || matrix", "matrix", "ids", "'#FFFF00'") + """ AS layer_json
+FROM per
+"""
+
+CORPUS_LAYER_SQL = "WITH " + _TAGGING + """,
+ids AS (SELECT coalesce(list_sort(list(DISTINCT term_id)), []::VARCHAR[]) AS ids FROM hits
+        WHERE kind = 'technique' AND matrix = 'enterprise')
+SELECT 'layer' AS layer_name, 'enterprise' AS matrix, ids AS technique_ids,
+       """ + _layer_json("'layer'", "'enterprise'", "ids", "'#FFFF00'") + """ AS layer_json
+FROM ids
+"""
+
+WRITE_LAYER_FILES_SQL = "SELECT layer_name || '.json' AS file_name, layer_json AS json_text FROM (" + REPORT_LAYERS_SQL + ")"
+
+ATTACH_LAYERS_SQL = "WITH " + _TAGGING + """,
+per AS (SELECT code, matrix, list_sort(list(DISTINCT term_id)) AS ids FROM tags WHERE kind = 'technique' GROUP BY ALL),
+docs AS (SELECT code, matrix, """ + _layer_json("code || '-' || matrix", "matrix", "ids", "'#FFFF00'") + """ AS doc FROM per)
+SELECT l.code,
+       (SELECT doc FROM docs d WHERE d.code = l.code AND d.matrix = 'enterprise') AS layer_enterprise,
+       (SELECT doc FROM docs d WHERE d.code = l.code AND d.matrix = 'ics') AS layer_ics,
+       (SELECT doc FROM docs d WHERE d.code = l.code AND d.matrix = 'mobile') AS layer_mobile
+FROM latest_pages l
+"""

@@ -290,20 +290,23 @@ _MENTION = (r"contains(t.tag, i.term_id) AND regexp_matches(replace(t.tag, i.ter
             r" '(^|[^\pL\pN_\x01])\x01($|[^\pL\pN_\x01])')")
 _TAGS = """
 ids AS MATERIALIZED (SELECT DISTINCT kind, term_id FROM dictionary),
-tags AS (
+row_tags AS (
   SELECT DISTINCT line_no, tag FROM (
     SELECT line_no, unnest(tactics_enterprise || tactics_ics || tactics_mobile
                            || techniques_enterprise || techniques_ics || techniques_mobile) AS tag
     FROM rows)
 ),
-distinct_tags AS MATERIALIZED (SELECT DISTINCT tag FROM tags),
+distinct_tags AS MATERIALIZED (SELECT DISTINCT tag FROM row_tags),
 tag_ids AS MATERIALIZED (SELECT t.tag, i.kind, i.term_id FROM distinct_tags t JOIN ids i ON """ + _MENTION + """),
-mentions AS (SELECT DISTINCT t.line_no, m.kind, m.term_id FROM tags t JOIN tag_ids m USING (tag))"""
+mentions AS (SELECT DISTINCT t.line_no, m.kind, m.term_id FROM row_tags t JOIN tag_ids m USING (tag))"""
 
 
-def _prevalence_sql(row_filter: str, period: str) -> str:
-    return ("WITH " + _DICTIONARY + "," + _TYPED + ",\nrows AS (SELECT * FROM typed_archive WHERE " + row_filter + "),"
-            + _TAGS + """,
+def prevalence_sql_over(ctes: str, rows_sql: str, period: str) -> str:
+    """Prevalence of every dictionary term over the rows ``rows_sql`` selects (``line_no`` and the six lists).
+
+    ``ctes`` must define ``dictionary`` and whatever ``rows_sql`` reads.
+    """
+    return ("WITH " + ctes + ",\nrows AS (" + rows_sql + ")," + _TAGS + """,
 counts AS (SELECT kind, term_id, count(*) AS n FROM mentions GROUP BY ALL),
 total AS (SELECT count(*) AS n FROM rows)
 SELECT i.kind, i.term_id, '""" + period + """' AS period, coalesce(c.n, 0) AS n_reports, total.n AS total_reports,
@@ -312,6 +315,10 @@ FROM ids i LEFT JOIN counts c USING (kind, term_id) CROSS JOIN total
 """)
 
 
+def _prevalence_sql(row_filter: str, period: str) -> str:
+    return prevalence_sql_over(_DICTIONARY + "," + _TYPED, "SELECT * FROM typed_archive WHERE " + row_filter, period)
+
+
 REPORT_PREVALENCE_SQL = _prevalence_sql("true", "Global")
 REPORT_PREVALENCE_2024_SQL = _prevalence_sql("year(report_date) = 2024", "2024")
 
