@@ -113,3 +113,20 @@ JOIN needles n ON n.matrix = v.matrix AND contains(t.text, n.needle)
   AND regexp_matches(replace(t.text, n.needle, chr(1)), """ + _MARKED + """)
 GROUP BY ALL
 """
+
+from reportlens.functions.layers import layer_json_sql as _layer_json
+
+ANALYZE_REPORTS_TO_LAYER_SQL = """
+WITH validated AS (""" + _VALIDATE + """),
+hits AS (""" + MERGE_HITS_SQL + """),
+ids AS (
+  SELECT v.*, v.error IN ('bad matrix', 'bad color') AS rejected,
+         coalesce((SELECT list_sort(list(h.term_id)) FROM hits h WHERE h.request_id = v.request_id), []::VARCHAR[]) AS tids
+  FROM validated v
+)
+SELECT request_id, layer_name, matrix,
+       CASE WHEN NOT rejected THEN tids END AS technique_ids,
+       CASE WHEN NOT rejected THEN """ + _layer_json("layer_name", "matrix", "tids", "color") + """ END AS layer_json,
+       CASE WHEN rejected THEN error END AS error
+FROM ids
+"""
