@@ -48,3 +48,30 @@ def test_tag_prevalence_counts_children_for_parents(spark):
            for r in prevalence.tag_prevalence(_table(spark, rows), terms).collect()}
     assert got == {("tactic", "TA1"): (1, 3, 1 / 3 * 100), ("technique", "T1"): (2, 3, 2 / 3 * 100),
                    ("technique", "T1.001"): (1, 3, 1 / 3 * 100), ("technique", "T2"): (0, 3, 0.0)}
+
+
+def test_approx_prevalence_within_tolerance(spark):
+    from pyspark.sql import functions as F
+
+    from reportlens import jobs
+    from reportlens.corpus import Corpus
+    from tests.conftest import data_dir
+
+    where = data_dir("sf0.01")
+    corpus = Corpus(spark, where)
+    approx = {(r.kind, r.term_id): (r.n_reports, r.total_reports) for r in jobs.approx_prevalence(spark, where).collect()}
+    # Exact distinct-code counts, by the same mention rule as the exact prevalence.
+    archive = corpus.typed_archive.withColumn("rk", F.struct("line_no", "code"))
+    tags = prevalence.report_tags(archive, key="rk")
+    ids = corpus.terms.select("kind", "term_id").distinct()
+    mentioned = tags.join(prevalence.tag_term_map(tags, ids), "tag")
+    exact = {(r.kind, r.term_id): r.n for r in mentioned.groupBy("kind", "term_id")
+             .agg(F.count_distinct("rk.code").alias("n")).collect()}
+    total = corpus.typed_archive.select(F.count_distinct("code")).first()[0]
+    assert set(approx) == {(r.kind, r.term_id) for r in ids.collect()}
+    for key, (n, t) in approx.items():
+        want = exact.get(key, 0)
+        assert abs(n - want) <= 0.05 * want + 1, (key, n, want)
+        if want == 0:
+            assert n == 0
+        assert abs(t - total) <= 0.05 * total + 1
