@@ -9,7 +9,7 @@ pattern. The token rows carry no text; verified candidates are joined back to
 the reports on ``code``, which both sides are already partitioned by, so the
 text is never shuffled again.
 
-Regex matching (the original tool's unescaped patterns) cannot be keyed; it
+Regex matching (IDs and names used as unescaped patterns) cannot be keyed; it
 runs Python's ``re`` over each text with the broadcast needle list.
 """
 
