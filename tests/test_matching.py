@@ -48,6 +48,7 @@ def _reports(spark, texts):
 
 
 def test_word_boundaries(spark):
+    # IDs, names and texts here are made up for the test.
     terms = _terms(spark, [("technique", "T6001", "Command Line"), ("technique", "T6001.002", "Shell (Unix)"),
                            ("technique", "T6002", "Command Line Interface"), ("tactic", "TA7001", "Exécution")])
     texts = [
