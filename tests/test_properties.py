@@ -41,3 +41,10 @@ def test_matching_does_not_depend_on_partitioning(spark):
     one = rows_of_spark(matching.match_terms(corpus.reports.coalesce(1), corpus.terms, "both"))
     many = rows_of_spark(matching.match_terms(corpus.reports.repartition(13), corpus.terms, "both"))
     assert one == many and one
+
+
+def test_literal_matching_plans_a_broadcast_hash_join(spark):
+    corpus = Corpus(spark, data_dir("sf0.001"))
+    plan = matching.term_hits(corpus.reports, corpus.terms)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
