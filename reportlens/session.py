@@ -67,6 +67,9 @@ def materialize(df):
     """
     from pyspark import StorageLevel
 
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint()
     kept.unpersist()
