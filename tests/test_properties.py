@@ -48,3 +48,24 @@ def test_literal_matching_plans_a_broadcast_hash_join(spark):
     plan = matching.term_hits(corpus.reports, corpus.terms)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_tuple_text_round_trip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from reportlens.functions.tuples import parse_tuple_text, tuple_text
+
+    item = st.text(alphabet=st.characters(blacklist_characters="'", blacklist_categories=("Cs",)), max_size=12)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.lists(item, max_size=4), min_size=1, max_size=30))
+    def check(lists):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<string>")
+        back = df.select("i", "v", parse_tuple_text(tuple_text(F.col("v"))).alias("w")).collect()
+        assert all(r.v == r.w for r in back)
+        texts = {len(r[0]): r[1] for r in df.select("v", tuple_text(F.col("v"))).collect() if len(r[0]) < 2}
+        assert texts.get(0, "()") == "()"
+
+    check()
