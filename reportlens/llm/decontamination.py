@@ -1,7 +1,7 @@
 """Benchmark items inside training documents, by SimHash of item-sized windows.
 
 Texts are compared as lower-case words without punctuation, in shingles of
-``SHINGLE`` words. A window that shares no shingle with any item has a
+five words. A window that shares no shingle with any item has a
 similarity of zero, so windows are only laid where a run of shared shingles
 begins, in the size and position of the item that the run belongs to. Each
 window's fingerprint is then looked up among those of all items: cut into
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportlens.llm.quality import let
+from reportlens.llm.texts import hashed_pairs, let, plain_words
 
 SHINGLE = 5
 BLOCKS = 8
@@ -28,18 +28,18 @@ MASKS = [0] + [1 << bit for bit in range(8)]
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of ``SHINGLE`` words of ``text`` in order; none for shorter texts."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    count = lambda found: F.size(found) - SHINGLE + 1
-    return let(let(words, lambda found: F.transform(found, lambda w: F.xxhash64(w))), lambda found: F.when(count(found) > 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(count(found) - 1, F.lit(0))), lambda i: F.xxhash64(*(F.get(found, i + k) for k in range(SHINGLE)))
-    )).otherwise(F.array().cast("array<long>")))
+    ones = F.transform(plain_words(text), lambda w: F.xxhash64(w))
+    fours = let(ones, lambda one: F.struct(one.alias("ones"), let(hashed_pairs(one, 1), lambda two: hashed_pairs(two, 2)).alias("fours")))
+    count = lambda x: F.greatest(F.size(x["ones"]) - 4, F.lit(0))
+    return let(fours, lambda x: F.zip_with(F.slice(x["fours"], 1, count(x)), F.slice(x["ones"], 5, count(x)), lambda a, b: F.xxhash64(a, b)))
 
 
 def fingerprint(hashes: Column) -> Column:
     """The 64-bit SimHash: each bit is the majority of that bit over all shingles, repeats included."""
     ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(
-        F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
+    # Never null, which spares a test for it on every row.
+    return F.coalesce(F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(
+        F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))), F.lit(0).cast("long"))
 
 
 def parts(print_: Column) -> Column:
@@ -72,18 +72,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Where an item's shingle may begin a run: after another shingle than the item's previous one.
     known = items.select("item", F.posexplode("item").alias("at", "shingle")).select(
         "shingle", "at", F.size("item").alias("size"), F.get("item", F.col("at") - 1).alias("previous")).distinct()
+    # An outer generator: before an inner one, Spark computes the shingles once more to leave out empty lists.
     found = docs.where("doc_id is not null").select("doc_id", shingles(F.col("text")).alias("all"))
     begin = F.greatest(F.col("position") - F.col("at"), F.lit(0))
     windows = (
-        found.select("doc_id", "all", F.posexplode("all").alias("position", "shingle")).join(known, "shingle")
+        found.select("doc_id", "all", F.posexplode_outer("all").alias("position", "shingle")).join(known, "shingle")
         .where(~F.get("all", F.col("position") - 1).eqNullSafe(F.col("previous")) | F.col("previous").isNull())
         .select("doc_id", begin.alias("start"), F.slice("all", begin + 1, F.col("size")).alias("window")).distinct())
     placed = windows.withColumn("print", fingerprint(F.col("window")))
     listed = items.withColumn("item_print", fingerprint(F.col("item")))
 
-    near = listed.select("item_id", "item", "item_print", F.explode(parts(F.col("item_print"))).alias("part")).select(
+    near = listed.select("item_id", "item", "item_print", F.explode_outer(parts(F.col("item_print"))).alias("part")).select(
         "item_id", "item", "item_print", "part.block", F.explode(F.transform(F.array(*map(F.lit, MASKS)), lambda m: F.col("part.value").bitwiseXOR(m))).alias("value"))
-    probes = placed.select("doc_id", "start", "window", "print", F.explode(parts(F.col("print"))).alias("part")).select(
+    probes = placed.select("doc_id", "start", "window", "print", F.explode_outer(parts(F.col("print"))).alias("part")).select(
         "doc_id", "start", "window", "print", "part.block", "part.value")
     close = probes.join(near, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     scored = close.withColumn("similarity", similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= LEAST_SIMILARITY)

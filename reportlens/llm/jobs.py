@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlens.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, token_files, web_archive
+from reportlens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, token_files, web_archive
 from reportlens.llm.tokens import tokenizer_json
 from reportlens.session import new_work_dir
 
@@ -52,6 +52,11 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return web_archive.read_records(index)
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return licenses.license_notices(table(spark, data_dir, "documents"))
+
+
 def write_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
     """Write all documents' token ids (1 ends a document), then their places and checksums from the files."""
     path = out_dir or new_work_dir(spark, "tokens")

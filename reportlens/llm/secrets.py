@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportlens.llm.quality import let
+from reportlens.llm.texts import let
 
 # Kind, pattern, and the group and length that a match must have.
 FORMS = (

@@ -7,7 +7,7 @@ character, so words can be found in the encoded bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
+# White space, punctuation and symbols: ASCII, Latin-1, general and CJK.
+NOT_LETTERS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\xD7\xF7\u2000-\u206F\u3000-\u3020]+"
 ODD = 0x9E3779B97F4A7C15
 BYTES_AT_ONCE = 1 << 21
 
@@ -24,6 +26,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
+def plain_words(text: Column) -> Column:
+    """The words of ``text`` in lower case without punctuation; none for null."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_LETTERS), "")
+
+
+def hashed_pairs(values: Column, apart: int) -> Column:
+    """For each element of an array of hashes, the hash of it and the one ``apart`` places on."""
+    size = F.greatest(F.size(values) - apart, F.lit(0))
+    return F.zip_with(F.slice(values, 1, size), F.slice(values, apart + 1, size), lambda a, b: F.xxhash64(a, b))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` refers to it inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers that spreads every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
