@@ -66,7 +66,7 @@ def write_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the personal data in it: counts per exact form, a digest of these and all spans."""
-    found = personal_data.find_personal_data(table(spark, data_dir, "documents")).withColumn(
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text")).withColumn(
         "exact", F.filter("personal", lambda s: s["by"] == "form"))
     return found.select("doc_id", *(count_of(F.col("exact"), kind) for kind in personal_data.KINDS),
                         F.sha2(span_text(F.col("exact")), 256).alias("base_sha256"), span_text(F.col("personal")).alias("spans"))

@@ -49,8 +49,7 @@ class Packer:
         """The fill level to add ``length`` ids to; 0 opens a sequence. Of equal levels, the fullest."""
         count = self.count
         change = 2 * count[length:] - 2 * count[: self.size + 1 - length]  # from the level left to the level reached
-        change[0] += 1
-        change[-1] -= 1  # a full sequence is no longer counted
+        change[[0, -1]] -= 1  # opening one takes none from a level; a full one is no longer counted
         change[1:][count[1 : self.size + 1 - length] == 0] = np.iinfo(np.int64).max
         return len(change) - 1 - int(change[::-1].argmin())
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reportlens.llm.tagger import WINDOW, Tagger, codes
 from reportlens.llm.texts import text_slices
@@ -29,7 +30,7 @@ SIGNS = r"[0-9@]"
 MARGIN = 24
 # The tagger is fitted on at most so many labelled stretches, chosen by hash of their text.
 MOST_EXAMPLES = 600
-SPANS = "array<struct<kind:string,start:int,stop:int,by:string>>"
+SPAN = "kind string, start int, stop int, by string"
 
 Span = tuple[str, int, int]
 
@@ -134,7 +135,7 @@ def _find(tagger):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("by", pa.string())]))
         for batch in batches:
-            column = batch.schema.get_field_index("_text")
+            column = batch.num_columns - 1
             for lo, hi, _, _ in text_slices(batch.column(column)):
                 texts = [t or "" for t in batch.column(column).slice(lo, hi - lo).to_pylist()]
                 rows = []
@@ -145,13 +146,13 @@ def _find(tagger):
                     rows.append([dict(zip(("kind", "start", "stop", "by"), s, strict=True)) for s in sorted(spans, key=lambda s: (KINDS.index(s[0]), *s[1:]))])
                 part = batch.slice(lo, hi - lo)
                 columns = [pa.array(rows, kind) if i == column else c for i, c in enumerate(part.columns)]
-                yield pa.RecordBatch.from_arrays(columns, ["personal" if n == "_text" else n for n in part.schema.names])
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names)
 
     return run
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
-    """Personal data of each document: ``doc_id`` and ``personal``, spans by kind and start.
+    """``docs`` (``text`` and any other columns) with a column ``personal``: the spans found, by kind and start.
 
     A span has ``kind`` (email, ip, card or phone), ``start`` and ``stop``
     (code points, stop exclusive) and ``by``: ``form`` for exact forms, which
@@ -159,12 +160,15 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     elsewhere. Without a ``tagger``, one is fitted on ``docs``.
 
     Null and empty texts have no spans. Each row is judged by itself, so
-    repeated rows return equal rows. Other columns are left out.
+    repeated rows return equal rows. An existing column ``personal`` is
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger or learn_from(docs))
-    # Texts without any sign of personal data don't leave the JVM.
-    return docs.select("doc_id", F.when(F.col("text").rlike(SIGNS), F.col("text")).alias("_text")).mapInArrow(
-        _find(shared), f"doc_id {dict(docs.dtypes)['doc_id']}, personal {SPANS}")
+    docs = docs.drop("personal")
+    # Texts without any sign of personal data are not searched.
+    signs = docs.withColumn("personal", F.when(F.col("text").rlike(SIGNS), F.col("text")))
+    schema = T.StructType([*docs.schema.fields, T.StructField("personal", T.ArrayType(T.StructType.fromDDL(SPAN)))])
+    return signs.mapInArrow(_find(shared), schema)
 
 
 def masked(text: Column, spans: Column) -> Column:

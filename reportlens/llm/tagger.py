@@ -98,18 +98,20 @@ class Tagger:
         np.add.at(grads["letters"], chars.T, to_x)
         return {key: g / rows for key, g in grads.items()}
 
-    def fit(self, chars: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> None:
-        """Maximise the likelihood of the labels of windows (rows, time), by Adam."""
-        order, step = np.random.default_rng(seed), 0
+    def fit(self, chars: np.ndarray, labels: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.015, seed: int = 7) -> None:
+        """Maximise the likelihood of the labels of windows (rows, time), by Adam on batches in random order."""
+        draw, waiting = np.random.default_rng(seed), np.zeros(0, np.int64)
         mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        for _ in range(epochs):
-            for rows in np.array_split(order.permutation(len(chars)), max(1, len(chars) // batch)):
-                step += 1
-                for k, g in self._gradients(chars[rows], labels[rows]).items():
-                    g = np.clip(g, -1, 1)
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.99 * square[k] + 0.01 * g * g
-                    self.w[k] -= np.float32(rate) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+        for step in range(1, steps + 1):
+            if len(waiting) < min(batch, len(chars)):
+                waiting = np.append(waiting, draw.permutation(len(chars)))
+            rows, waiting = waiting[:batch], waiting[batch:]
+            slower = rate * min(1, 2 * (1 - step / (steps + 1)))
+            for k, g in self._gradients(chars[rows], labels[rows]).items():
+                g = np.clip(g, -1, 1)
+                mean[k] = 0.9 * mean[k] + 0.1 * g
+                square[k] = 0.99 * square[k] + 0.01 * g * g
+                self.w[k] -= np.float32(slower) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
 
     def label(self, texts: list[np.ndarray], most_rows: int = 512) -> list[np.ndarray]:
         """The best labels of each whole text, given as character codes.
