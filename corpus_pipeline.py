@@ -23,7 +23,8 @@ from reportlens.llm.tokens import tokenizer_json
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs, table(spark, sf_dir, "labels")).where("quality.kept").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return quality_rules(rows, table(spark, sf_dir, "labels")).where("quality.kept").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +41,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data replaced by its kind; ``n_chars`` follows the text."""
-    found = find_personal_data(docs).where(F.size("personal") > 0).select("doc_id", "personal").dropDuplicates(["doc_id"])
-    text = F.when(F.col("personal").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("personal")))
-    changed = docs.join(found, "doc_id", "left").withColumn("text", text)
+    found = find_personal_data(docs.select("text", F.struct("*").alias("row")))
+    text = masked(F.col("text"), F.col("personal"))
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
