@@ -80,7 +80,7 @@ def needle_key(needle: Column) -> Column:
 
 def key_is_whole_needle(needle: Column) -> Column:
     """True when the join key alone proves a mention: one word run, or exactly one word-separator-word run."""
-    return needle.rlike(r"^[\p{L}\p{N}_]+$") | (F.regexp_extract(needle, NEEDLE_PAIR_PATTERN, 1) == needle)
+    return needle.rlike(r"\A[\p{L}\p{N}_]+\z") | (F.regexp_extract(needle, NEEDLE_PAIR_PATTERN, 1) == needle)
 
 
 def text_keys(text: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reportlens.corpus import Corpus
 from reportlens.operators import crawl, dictionary, layers, matching, prevalence, table, tagging
 from reportlens.plans import analyze, scrape
-from reportlens.session import new_work_dir
+from reportlens.plans.dictionary_build import build_and_write_dictionary
+from reportlens.session import materialize, new_work_dir
 from reportlens.sources import archive as archive_source
 from reportlens.sources import dictionary_files, documents, layer_files, pages as page_source, stix
 from reportlens.streaming import refresh
@@ -40,12 +41,8 @@ def tactic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_attack_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    c = Corpus(spark, data_dir)
-    if out_dir:
-        from reportlens.plans.dictionary_build import build_and_write_dictionary
-
-        return build_and_write_dictionary(spark, c.objects, out_dir)
-    return c.terms
+    """Build the dictionary and write it, its files and the quarantine to ``out_dir`` (by default a fresh folder)."""
+    return build_and_write_dictionary(spark, Corpus(spark, data_dir).objects, out_dir or new_work_dir(spark, "dictionary"))
 
 
 def select_terms(spark: SparkSession, data_dir: str, matrices=dictionary.MATRICES, kinds=dictionary.KINDS) -> DataFrame:
@@ -77,8 +74,7 @@ def revoked_and_deprecated_terms(spark: SparkSession, data_dir: str) -> DataFram
 def write_dictionary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     c = Corpus(spark, data_dir)
     lines = dictionary_files.dictionary_lines(c.terms)
-    if out_dir:
-        dictionary_files.write_line_files(spark, lines, out_dir)
+    dictionary_files.write_line_files(spark, lines, out_dir or new_work_dir(spark, "dictionary-files"))
     return lines
 
 
@@ -97,10 +93,10 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_extraction_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    errors = page_source.page_extraction_errors(Corpus(spark, data_dir).pages)
-    if out_dir:
-        errors.write.mode("overwrite").parquet(out_dir)
-    return errors
+    """Write the quarantined pages to ``out_dir`` (by default a fresh folder) and return them as stored."""
+    out = out_dir or new_work_dir(spark, "page-errors")
+    page_source.page_extraction_errors(Corpus(spark, data_dir).pages).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def latest_advisory_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,15 +195,14 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_advisories_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     c = Corpus(spark, data_dir)
-    if out_dir:
-        return scrape.write_scrape_outputs(spark, c.parsed, c.typed_archive, c.terms, out_dir)
-    return scrape.scrape_advisories_to_table(c.parsed, c.typed_archive, c.terms)
+    return scrape.write_scrape_outputs(spark, c.parsed, c.typed_archive, c.terms, out_dir or new_work_dir(spark, "scrape"))
 
 
 def write_report_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    lines = archive_source.csv_lines(scrape_advisories_to_table(spark, data_dir))
-    if out_dir:
-        dictionary_files.write_line_files(spark, lines.withColumn("file_name", F.lit(scrape.REPORT_TABLE_CSV)), out_dir)
+    c = Corpus(spark, data_dir)
+    lines = archive_source.csv_lines(scrape.scrape_advisories_to_table(c.parsed, c.typed_archive, c.terms))
+    dictionary_files.write_line_files(
+        spark, lines.withColumn("file_name", F.lit(scrape.REPORT_TABLE_CSV)), out_dir or new_work_dir(spark, "report-table"))
     return lines
 
 
@@ -333,9 +328,8 @@ def merge_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_reports_to_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    result = analyze.analyze_reports_to_layer(*_request_inputs(Corpus(spark, data_dir)))
-    if out_dir:
-        analyze.write_request_layers(result, out_dir)
+    result = materialize(analyze.analyze_reports_to_layer(*_request_inputs(Corpus(spark, data_dir))))
+    analyze.write_request_layers(result, out_dir or new_work_dir(spark, "request-layers"))
     return result
 
 
@@ -346,8 +340,7 @@ def corpus_layer(spark: SparkSession, data_dir: str, matrix: str = "enterprise",
 
 def write_layer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     c = Corpus(spark, data_dir)
-    if out_dir:
-        layer_files.write_layer_files(c.layers, out_dir)
+    layer_files.write_layer_files(c.layers, out_dir or new_work_dir(spark, "layers"))
     return layer_files.layer_documents(c.layers)
 
 

@@ -16,6 +16,7 @@ runs Python's ``re`` over each text with the broadcast needle list.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ HIT_COLUMNS = ["code", "matrix", "kind", "ord", "term_id"]
 MODES = {"id": ("id",), "name": ("name",), "both": ("id", "name")}
 # Largest needle table broadcast to every task; beyond it the token join shuffles.
 BROADCAST_NEEDLES = 200_000
+# Patterns that one pass over the texts tests.
+REGEX_NEEDLES = 50_000
 
 
 def needle_table(terms: DataFrame, by=("id", "name")) -> DataFrame:
@@ -141,18 +144,20 @@ def regex_term_hits(reports: DataFrame, terms: DataFrame, by=("id", "name"),
                     text_col: str = "text", key_col: str = "code") -> DataFrame:
     """Like :func:`term_hits`, but each ID and name is a Python regular expression.
 
-    The needle list is bounded by the dictionary; its size is checked before it
-    is sent to the executors as a broadcast variable. Patterns are compiled
-    once per task.
+    Patterns go to the executors in parts of about ``REGEX_NEEDLES``, each a
+    pass over the texts, so a dictionary of any size fits. Patterns are
+    compiled once per task.
     """
     needles = needle_table(terms, by).select("matrix", "kind", "ord", "term_id", "by", "needle")
-    if not _small(needles, BROADCAST_NEEDLES):
-        raise ValueError(f"regex matching supports at most {BROADCAST_NEEDLES} needles")
-    spark = reports.sparkSession
-    shared = spark.sparkContext.broadcast([r.asDict() for r in needles.collect()])
+    spark, parts = reports.sparkSession, max(1, -(-needles.count() // REGEX_NEEDLES))
+    texts = reports.select(F.col(key_col).alias("code"), F.col(text_col).alias("text"))
+    part = F.pmod(F.xxhash64("matrix", "kind", "ord", "by"), F.lit(parts))
 
-    hits = reports.select(F.col(key_col).alias("code"), F.col(text_col).alias("text")).mapInPandas(
-        lambda batches: _run_regex(batches, shared), _REGEX_HITS)
+    def matched(number: int) -> DataFrame:
+        shared = spark.sparkContext.broadcast([r.asDict() for r in needles.where(part == number).collect()])
+        return texts.mapInPandas(lambda batches: _run_regex(batches, shared), _REGEX_HITS)
+
+    hits = reduce(DataFrame.union, map(matched, range(parts)))
     return hits.withColumnRenamed("code", key_col) if key_col != "code" else hits
 
 

@@ -161,7 +161,7 @@ def term_first_seen(typed_archive: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def approx_prevalence(typed_archive: DataFrame, terms: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_prevalence(typed_archive: DataFrame, terms: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct-code prevalence from HyperLogLog++ sketches: one pass, memory independent of the data.
 
     Each term's count is a mergeable sketch of report codes, aggregated partially

@@ -17,7 +17,7 @@ from reportlens.operators.dictionary import select_terms
 from reportlens.operators.layers import request_inputs, validate_layer_requests
 from reportlens.operators.matching import MODES, term_hits
 from reportlens.sources.documents import assemble_pdf_reports
-from reportlens.sources.layer_files import write_layer_files
+from reportlens.sources.layer_files import write_documents
 
 
 def input_texts(inputs: DataFrame, pages: DataFrame, report_files: DataFrame, pdf_pages: DataFrame) -> DataFrame:
@@ -73,11 +73,15 @@ def analyze_reports_to_layer(requests, pages, report_files, pdf_pages, terms, mo
     )
 
 
-def write_request_layers(layers: DataFrame, out_dir: str) -> None:
-    """Write one ``<layer_name>.json`` document per accepted request (the latest request wins a name)."""
-    accepted = layers.where(F.col("error").isNull())
-    latest = accepted.groupBy("layer_name").agg(F.max_by("layer_json", "request_id").alias("layer_json"))
-    write_layer_files(latest, out_dir)
+def write_request_layers(layers: DataFrame, out_dir: str) -> DataFrame:
+    """Write one ``<request_id>/<layer_name>.json`` document per accepted request; returns the files written.
+
+    Requests may share a layer name. A ``/`` in a name is written as ``%2F``.
+    """
+    name = F.replace("layer_name", F.lit("/"), F.lit("%2F"))
+    file_name = F.concat(F.col("request_id").cast("string"), F.lit("/"), name, F.lit(".json"))
+    accepted = layers.where(F.col("layer_json").isNotNull())
+    return write_documents(accepted.select(file_name.alias("file_name"), F.col("layer_json").alias("json_text")), out_dir)
 
 
 # DuckDB statement of merge_hits, a test oracle: every loadable input text of an

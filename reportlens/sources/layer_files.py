@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reportlens.session import materialize
+
 _LAYER_READ = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("domain", T.StringType()),
@@ -30,8 +36,13 @@ def read_layer_files(layer_files: DataFrame) -> DataFrame:
 
 
 def _is_json_object(text):
-    """True when the text parses as a JSON object: only then does it have a key list."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole text parses as one JSON object.
+
+    Only an object has a key list, but anything may follow it; as the single
+    value of another object, the text must also end where its object ends.
+    """
+    alone = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (alone == F.array(F.lit("x"))), F.lit(False))
 
 
 def layer_documents(layers: DataFrame) -> DataFrame:
@@ -40,15 +51,31 @@ def layer_documents(layers: DataFrame) -> DataFrame:
                          F.col("layer_json").alias("json_text"))
 
 
-def write_layer_files(layers: DataFrame, out_dir: str) -> None:
-    """Write one loadable JSON document per layer: ``<out_dir>/file_name=<name>.json/part-*``.
+def write_documents(docs: DataFrame, out_dir: str) -> DataFrame:
+    """Write each row's ``json_text`` to ``out_dir``/``file_name``; returns ``file_name`` and ``n_bytes`` per file.
 
-    Each layer's rows are hash-partitioned to one task, so every folder holds
-    exactly one file; writing again replaces the whole set.
+    The tasks write the files themselves, so neither the driver nor a single
+    task handles all of them; a task that runs again writes the same files
+    again. A ``/`` in a file name makes a folder.
     """
-    docs = layer_documents(layers).dropDuplicates(["file_name"])
-    (docs.repartition("file_name").select("file_name", F.col("json_text").alias("value"))
-     .write.mode("overwrite").partitionBy("file_name").text(out_dir))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = FileSystem.from_uri(out_dir)
+        for batch in batches:
+            names, sizes = batch.column(0).to_pylist(), []
+            for name, text in zip(names, batch.column(1).to_pylist(), strict=True):
+                path, data = f"{top}/{name}", (text or "").encode()
+                files.create_dir(path.rpartition("/")[0], recursive=True)
+                with files.open_output_stream(path, compression=None) as out:
+                    out.write(data)
+                sizes.append(len(data))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], ["file_name", "n_bytes"])
+
+    return materialize(docs.select("file_name", "json_text").mapInArrow(write, "file_name string, n_bytes long"))
+
+
+def write_layer_files(layers: DataFrame, out_dir: str) -> DataFrame:
+    """Write one loadable ``<layer_name>.json`` document per layer below ``out_dir``; returns the files written."""
+    return write_documents(layer_documents(layers), out_dir)
 
 
 # DuckDB statement of read_layer_files with DuckDB's JSON functions; a test oracle.
