@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlens.corpus import Corpus
-from reportlens.operators import crawl, dictionary, layers, matching, prevalence, table, tagging
+from reportlens.operators import crawl, dictionary, layers, matching, prevalence, relations, table, tagging
 from reportlens.plans import analyze, scrape
 from reportlens.plans.dictionary_build import build_and_write_dictionary
 from reportlens.session import materialize, new_work_dir
 from reportlens.sources import archive as archive_source
-from reportlens.sources import dictionary_files, documents, layer_files, pages as page_source, stix
+from reportlens.sources import dictionary_files, documents, layer_files, pages as page_source, stix, taxonomy_files
 from reportlens.streaming import refresh
 
 # Defaults of the parameterised jobs.
@@ -45,6 +45,12 @@ def build_attack_dictionary(spark: SparkSession, data_dir: str, out_dir: str | N
     return build_and_write_dictionary(spark, Corpus(spark, data_dir).objects, out_dir or new_work_dir(spark, "dictionary"))
 
 
+def load_taxonomy_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dictionary of every downloaded bundle; what can't be used is written to ``out_dir`` (by default a fresh folder)."""
+    files = Corpus(spark, data_dir).table("taxonomy_files")
+    return taxonomy_files.load_taxonomy_files(files, out_dir or new_work_dir(spark, "taxonomy"))
+
+
 def select_terms(spark: SparkSession, data_dir: str, matrices=dictionary.MATRICES, kinds=dictionary.KINDS) -> DataFrame:
     return dictionary.select_terms(Corpus(spark, data_dir).terms, matrices, kinds)
 
@@ -296,6 +302,24 @@ def matrix_of_terms_in_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence.matrix_of_terms_in_reports(c.terms, c.tags)
 
 
+def technique_tactic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tactic, the share of reports that mention at least one of its techniques."""
+    c = Corpus(spark, data_dir)
+    return relations.technique_tactic_coverage(c.objects, c.tags, c.reports)
+
+
+def mitigation_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mitigations by the share of reports that mention a technique they counter."""
+    c = Corpus(spark, data_dir)
+    return relations.mitigation_priorities(c.objects, c.table("attack_relationships"), c.tags, c.reports)
+
+
+def threat_group_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report, the threat groups known to use techniques that it mentions."""
+    c = Corpus(spark, data_dir)
+    return relations.threat_group_matches(c.objects, c.table("attack_relationships"), c.tags)
+
+
 # Documents and layers ------------------------------------------------------------------
 
 def read_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:

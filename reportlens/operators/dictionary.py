@@ -25,17 +25,22 @@ def _rank(order_cols: list, partition: str = "matrix"):
     return (F.row_number().over(Window.partitionBy(partition).orderBy(*order_cols)) - 1).cast("int")
 
 
-def technique_dictionary(objects: DataFrame) -> DataFrame:
-    """Unrevoked techniques and sub-techniques (deprecated ones stay), ranked by bundle order."""
+def technique_objects(objects: DataFrame) -> DataFrame:
+    """The dictionary's techniques with the object each comes from and its kill-chain phases."""
     techniques = latest_objects(objects).where(
         (F.col("type") == "attack-pattern") & ~F.col("revoked") & F.col("external_id").isNotNull()
     )
     return techniques.select(
-        "matrix", _rank(["ord"]).alias("ord"),
-        F.col("external_id").alias("term_id"), "name",
+        "matrix", "bundle", "stix_id", _rank(["ord"]).alias("ord"),
+        F.col("external_id").alias("term_id"), "name", "kill_chain_phases",
     )
 
 
+def technique_dictionary(objects: DataFrame) -> DataFrame:
+    """Unrevoked techniques and sub-techniques (deprecated ones stay), ranked by bundle order."""
+    return technique_objects(objects).select("matrix", "ord", "term_id", "name")
+
+
 def _matrix_refs(latest: DataFrame) -> DataFrame:
     """Every tactic reference of every matrix object: (matrix, matrix_id, matrix_ord, position, tactic_ref)."""
     return latest.where(F.col("type") == MATRIX_TYPE).select(

@@ -21,7 +21,7 @@ _LAYER_READ = T.StructType([
 
 def read_layer_files(layer_files: DataFrame) -> DataFrame:
     """Name, matrix, report code and technique list of each stored layer; nulls for broken documents."""
-    valid = _is_json_object(F.col("json_text"))
+    valid = is_json_object(F.col("json_text"))
     parsed = F.from_json(F.col("json_text"), _LAYER_READ)
     code = F.regexp_extract(F.col("file_name"), r"^(.*)-(enterprise|ics|mobile)\.json$", 1)
     return layer_files.select(
@@ -35,7 +35,7 @@ def read_layer_files(layer_files: DataFrame) -> DataFrame:
     )
 
 
-def _is_json_object(text):
+def is_json_object(text):
     """True when the whole text parses as one JSON object.
 
     Only an object has a key list, but anything may follow it; as the single

@@ -27,7 +27,7 @@ def latest_objects(objects: DataFrame) -> DataFrame:
         F.col("ord"), F.col("type"), F.col("name"), F.col("modified"),
         F.col("revoked"), F.col("deprecated"),
         F.get(F.col("external_references"), 0).getField("external_id").alias("external_id"),
-        F.col("tactic_refs"),
+        F.col("tactic_refs"), F.col("kill_chain_phases"),
     )
     latest = (
         objects.groupBy("bundle", "stix_id")
@@ -41,7 +41,7 @@ def latest_objects(objects: DataFrame) -> DataFrame:
         F.coalesce("deprecated", F.lit(False)).alias("deprecated"),
         "external_id",
         (~(F.col("type").isin(*TERM_TYPES) & F.col("external_id").isNull())).alias("valid"),
-        "tactic_refs",
+        "tactic_refs", "kill_chain_phases",
     )
 
 

@@ -103,6 +103,26 @@ LAYER_FILES = T.StructType([
     T.StructField("json_text", _S),
 ])
 
+ATTACK_RELATIONSHIPS = T.StructType([
+    T.StructField("relationship_id", _S),
+    T.StructField("bundle", _S),
+    T.StructField("relationship_type", _S),
+    T.StructField("source_ref", _S),
+    T.StructField("target_ref", _S),
+    T.StructField("created", _TS),
+    T.StructField("modified", _TS),
+    T.StructField("revoked", T.BooleanType()),
+    T.StructField("description", _S),
+])
+
+TAXONOMY_FILES = T.StructType([
+    T.StructField("file_name", _S),
+    T.StructField("bundle", _S),
+    T.StructField("release_no", T.IntegerType()),
+    T.StructField("released_at", _TS),
+    T.StructField("json_text", _S),
+])
+
 SCHEMAS = {
     "attack_objects": ATTACK_OBJECTS,
     "user_terms": USER_TERMS,
@@ -113,6 +133,8 @@ SCHEMAS = {
     "layer_requests": LAYER_REQUESTS,
     "report_archive": REPORT_ARCHIVE,
     "layer_files": LAYER_FILES,
+    "attack_relationships": ATTACK_RELATIONSHIPS,
+    "taxonomy_files": TAXONOMY_FILES,
 }
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("attack_objects", "user_terms", "advisory_pages", "listing_pages", "report_files", "pdf_pages",
-          "layer_requests", "report_archive", "layer_files")
+          "layer_requests", "report_archive", "layer_files", "attack_relationships", "taxonomy_files")
 
 
 def data_root() -> str:
