@@ -24,7 +24,9 @@ from reportlens.llm.tokens import tokenizer_json
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return quality_rules(rows, table(spark, sf_dir, "labels")).where("quality.kept").select("row.*")
+    # Spark moves no filter below a column of running numbers; it would judge every document several times there.
+    judged = quality_rules(rows, table(spark, sf_dir, "labels")).withColumn("at", F.monotonically_increasing_id())
+    return judged.where("quality.kept and at >= 0").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
