@@ -1,14 +1,11 @@
-"""Benchmark items inside training documents, by SimHash of item-sized windows.
+"""Benchmark items inside training documents, by exact comparison of item-sized windows.
 
 Texts are compared as lower-case words without punctuation, in shingles of
-five words. A window that shares no shingle with any item has a
-similarity of zero, so windows are only laid where a run of shared shingles
-begins, in the size and position of the item that the run belongs to. Each
-window's fingerprint is then looked up among those of all items: cut into
-``BLOCKS`` parts, two fingerprints within ``RADIUS`` bits differ in at most
-``RADIUS // BLOCKS`` bits of some part, and items are listed under every such
-neighbour of their parts. Candidates are confirmed by the exact weighted
-similarity of their shingles. All of it runs in DataFrame expressions.
+five words. A window that shares no shingle with an item has a
+similarity of zero to it, so windows are only laid where a run of shared
+shingles begins, in the size and position of the item that the run belongs to.
+Each window is compared with that item by the weighted similarity of their
+shingles. All of it runs in DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,11 +16,7 @@ from pyspark.sql import functions as F
 from reportlens.llm.texts import hashed_pairs, let, plain_words
 
 SHINGLE = 5
-BLOCKS = 8
-RADIUS = 15
 LEAST_SIMILARITY = 0.8
-# All parts of 8 bits that differ from a given one in at most RADIUS // BLOCKS = 1 bit, as masks.
-MASKS = [0] + [1 << bit for bit in range(8)]
 
 
 def shingles(text: Column) -> Column:
@@ -34,20 +27,6 @@ def shingles(text: Column) -> Column:
     return let(fours, lambda x: F.zip_with(F.slice(x["fours"], 1, count(x)), F.slice(x["ones"], 5, count(x)), lambda a, b: F.xxhash64(a, b)))
 
 
-def fingerprint(hashes: Column) -> Column:
-    """The 64-bit SimHash: each bit is the majority of that bit over all shingles, repeats included."""
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit))
-    # Never null, which spares a test for it on every row.
-    return F.coalesce(F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(
-        F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))), F.lit(0).cast("long"))
-
-
-def parts(print_: Column) -> Column:
-    """The fingerprint's blocks, each with its number."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda k: F.struct(
-        k.alias("block"), F.call_function("shiftrightunsigned", print_, 8 * k).bitwiseAND(F.lit(255)).cast("int").alias("value")))
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two lists of shingles; a shingle weighs as often as it occurs."""
     times = lambda all_, x: F.size(F.filter(all_, lambda y: y == x))
@@ -68,26 +47,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (
         benchmark.where("item_id is not null").select("item_id", shingles(F.col("text")).alias("item"))
-        .where(F.size("item") > 0).distinct())
+        .where(F.size("item") > 0).distinct().withColumn("size", F.size("item")))
     # Where an item's shingle may begin a run: after another shingle than the item's previous one.
-    known = items.select("item", F.posexplode("item").alias("at", "shingle")).select(
-        "shingle", "at", F.size("item").alias("size"), F.get("item", F.col("at") - 1).alias("previous")).distinct()
+    known = items.select("item_id", "item", "size", F.posexplode("item").alias("at", "shingle")).select(
+        "shingle", "at", "item_id", "size", F.get("item", F.col("at") - 1).alias("previous")).distinct()
     # An outer generator: before an inner one, Spark computes the shingles once more to leave out empty lists.
     found = docs.where("doc_id is not null").select("doc_id", shingles(F.col("text")).alias("all"))
     begin = F.greatest(F.col("position") - F.col("at"), F.lit(0))
     windows = (
         found.select("doc_id", "all", F.posexplode_outer("all").alias("position", "shingle")).join(known, "shingle")
         .where(~F.get("all", F.col("position") - 1).eqNullSafe(F.col("previous")) | F.col("previous").isNull())
-        .select("doc_id", begin.alias("start"), F.slice("all", begin + 1, F.col("size")).alias("window")).distinct())
-    placed = windows.withColumn("print", fingerprint(F.col("window")))
-    listed = items.withColumn("item_print", fingerprint(F.col("item")))
-
-    near = listed.select("item_id", "item", "item_print", F.explode_outer(parts(F.col("item_print"))).alias("part")).select(
-        "item_id", "item", "item_print", "part.block", F.explode(F.transform(F.array(*map(F.lit, MASKS)), lambda m: F.col("part.value").bitwiseXOR(m))).alias("value"))
-    probes = placed.select("doc_id", "start", "window", "print", F.explode_outer(parts(F.col("print"))).alias("part")).select(
-        "doc_id", "start", "window", "print", "part.block", "part.value")
-    close = probes.join(near, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    scored = close.withColumn("similarity", similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= LEAST_SIMILARITY)
+        .select("doc_id", "item_id", "size", begin.alias("start"), F.slice("all", begin + 1, F.col("size")).alias("window")).distinct())
+    scored = windows.join(items, ["item_id", "size"]).withColumn("similarity", similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= LEAST_SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), (F.size("window") + SHINGLE - 1).alias("n_words"))).alias("best")
     return scored.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start"), "best.n_words")
