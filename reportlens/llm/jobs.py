@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, token_files, web_archive
+from reportlens.llm import decontamination, fingerprints, licenses, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, token_files, web_archive
 from reportlens.llm.tokens import tokenizer_json
 from reportlens.session import new_work_dir
 
@@ -87,3 +87,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates by three-word shingles at a similarity of 0.85."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint of three-word shingles and its group within three bits."""
+    groups = fingerprints.fingerprint_groups(table(spark, data_dir, "documents"), shingle=3, radius=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
