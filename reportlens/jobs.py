@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlens.corpus import Corpus
-from reportlens.operators import crawl, dictionary, layers, matching, prevalence, relations, table, tagging
+from reportlens.operators import (
+    crawl, dictionary, evidence, layers, matching, prevalence, relations, releases, similarity, succession, table, tagging,
+)
 from reportlens.plans import analyze, scrape
 from reportlens.plans.dictionary_build import build_and_write_dictionary
 from reportlens.session import materialize, new_work_dir
@@ -320,6 +322,32 @@ def threat_group_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.threat_group_matches(c.objects, c.table("attack_relationships"), c.tags)
 
 
+def report_similarity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each report, the ``k`` others whose techniques overlap most with its own."""
+    return similarity.report_similarity(Corpus(spark, data_dir).report_table, k)
+
+
+def tag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag, where its report mentions the term."""
+    c = Corpus(spark, data_dir)
+    return evidence.tag_evidence(c.reports, c.terms, c.tags)
+
+
+# Changes of the taxonomy ----------------------------------------------------------
+
+def migrate_revoked_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace revoked IDs in the stored table; the table, layers and open cases go to ``out_dir`` (by default a fresh folder)."""
+    c = Corpus(spark, data_dir)
+    return succession.write_migrated_table(
+        c.typed_archive, c.objects, c.table("attack_relationships"), out_dir or new_work_dir(spark, "migrated"))
+
+
+def taxonomy_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that reports gain and lose with each release of the taxonomy."""
+    c = Corpus(spark, data_dir)
+    return releases.taxonomy_release_impact(c.table("taxonomy_files"), load_taxonomy_files(spark, data_dir), c.reports)
+
+
 # Documents and layers ------------------------------------------------------------------
 
 def read_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
