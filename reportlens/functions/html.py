@@ -12,6 +12,7 @@ references are decoded, and unclosed tags drop nothing.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -21,6 +22,10 @@ from pyspark.sql import types as T
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style"))
+# Elements whose markup is text. Newer parsers know them; older ones are told to read on to the end tag.
+PLAIN_TEXT = frozenset(() if hasattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS") else ("title", "textarea"))
+# A line break right after these tags is no text.
+LEADING_BREAK = frozenset(("pre", "listing", "textarea"))
 HTML_SPACE = "\t\n\f\r "
 
 # Default selectors of the advisory site, as (tag, class) steps; each step takes
@@ -89,11 +94,16 @@ class _PageParser(HTMLParser):
         self.view_seen = False
         self.rows = []          # hrefs of teaser rows (None when a row has no link)
         self.row_depth = None
-        self.started = False
+        self.started = False    # past the start of the head, before which white space is no text
+        self.same_node = False  # whether more text belongs to the last text node
+        self.after_tag = None   # the start tag that the next text follows directly
 
     # element bookkeeping -------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        self.started = True
+        self.started = self.started or tag != "html"
+        self.same_node, self.after_tag = False, tag
+        if tag in PLAIN_TEXT:
+            self.set_cdata_mode(tag)
         a = dict(attrs)
         classes = frozenset((a.get("class") or "").split())
         if tag in RAW_TEXT:
@@ -111,7 +121,11 @@ class _PageParser(HTMLParser):
         for p in self.paths:
             p.start(tag, classes, depth)
 
+    def handle_comment(self, data):
+        self.same_node, self.after_tag = False, None
+
     def handle_startendtag(self, tag, attrs):
+        self.started, self.same_node, self.after_tag = True, False, None
         a = dict(attrs)
         classes = frozenset((a.get("class") or "").split())
         if self.want_listing:
@@ -124,8 +138,10 @@ class _PageParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag in RAW_TEXT and self.raw:
             self.raw -= 1
+        self.after_tag = None
         if tag not in self.stack:
             return
+        self.same_node = False
         while self.stack:
             depth = len(self.stack)
             top = self.stack.pop()
@@ -138,11 +154,21 @@ class _PageParser(HTMLParser):
     def handle_data(self, data):
         if self.raw:
             return
-        if not self.started and not data.strip(HTML_SPACE):
-            # White space before the first element is not a text node in HTML5.
+        if self.cdata_elem in PLAIN_TEXT:
+            data = unescape(data)
+        if self.after_tag in LEADING_BREAK:
+            data = data.removeprefix("\n")
+        self.after_tag = None
+        if not self.started:
+            data = data.lstrip(HTML_SPACE)
+        if not data:
             return
-        if self.want_text:
-            self.nodes.append(data)
+        self.started = True
+        if self.want_text and self.same_node:
+            self.nodes[-1].append(data)
+        elif self.want_text:
+            self.nodes.append([data])
+        self.same_node = True
         for p in self.paths:
             p.data(data)
 
@@ -170,12 +196,12 @@ class _PageParser(HTMLParser):
             self.row_depth = None
 
     def text(self):
-        return self.separator.join(self.nodes)
+        return self.separator.join(map("".join, self.nodes))
 
 
 def _parse(html, **kw):
     p = _PageParser(**kw)
-    p.feed(html)
+    p.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
     p.close()
     return p
 

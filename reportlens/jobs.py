@@ -30,8 +30,11 @@ DEFAULT_YEAR = 2024
 
 # Dictionary -----------------------------------------------------------------
 
-def read_stix_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stix.read_stix_objects(Corpus(spark, data_dir).objects)
+def read_stix_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest version of every object; terms without an ID are also written to ``out_dir`` (by default a fresh folder)."""
+    objects = Corpus(spark, data_dir).objects
+    stix.stix_quarantine(objects).write.parquet(out_dir or new_work_dir(spark, "invalid-objects"))
+    return stix.read_stix_objects(objects)
 
 
 def technique_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +60,12 @@ def select_terms(spark: SparkSession, data_dir: str, matrices=dictionary.MATRICE
     return dictionary.select_terms(Corpus(spark, data_dir).terms, matrices, kinds)
 
 
-def build_compendium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dictionary.compendium(Corpus(spark, data_dir).terms)
+def build_compendium(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dictionaries of all matrices in one; its two files go to ``out_dir`` (by default a fresh folder)."""
+    terms = Corpus(spark, data_dir).terms
+    lines = dictionary_files.dictionary_lines(terms).where(F.col("file_name").startswith("compendium_"))
+    dictionary_files.write_line_files(spark, lines, out_dir or new_work_dir(spark, "compendium"))
+    return dictionary.compendium(terms)
 
 
 def read_user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +208,12 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.upsert_order(c.archive, good)
 
 
-def scrape_advisories_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scrape_advisories_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, tactics_by: str = "both",
+                               techniques_by: str = "both", terms: DataFrame | None = None) -> DataFrame:
+    """Update the stored report table with the crawled pages, tagged in the given search modes from the taxonomy's or a given dictionary."""
     c = Corpus(spark, data_dir)
-    return scrape.write_scrape_outputs(spark, c.parsed, c.typed_archive, c.terms, out_dir or new_work_dir(spark, "scrape"))
+    return scrape.write_scrape_outputs(
+        spark, c.parsed, c.typed_archive, c.terms if terms is None else terms, out_dir or new_work_dir(spark, "scrape"), tactics_by, techniques_by)
 
 
 def write_report_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -379,9 +389,18 @@ def merge_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze.merge_hits(*_request_inputs(Corpus(spark, data_dir)))
 
 
-def analyze_reports_to_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    result = materialize(analyze.analyze_reports_to_layer(*_request_inputs(Corpus(spark, data_dir))))
-    analyze.write_request_layers(result, out_dir or new_work_dir(spark, "request-layers"))
+def analyze_reports_to_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "both",
+                             terms: DataFrame | None = None) -> DataFrame:
+    """One layer per request, from terms found by ``mode`` (id, name or both) in the taxonomy's or a given dictionary.
+
+    ``out_dir`` (by default a fresh folder) receives the documents in ``layers/`` and
+    the inputs that can't be loaded in ``unloadable/``.
+    """
+    *inputs, known = _request_inputs(Corpus(spark, data_dir))
+    out = out_dir or new_work_dir(spark, "request-layers")
+    layers.classify_sources(*inputs).where("not loadable").write.parquet(f"{out}/unloadable")
+    result = materialize(analyze.analyze_reports_to_layer(*inputs, known if terms is None else terms, mode))
+    analyze.write_request_layers(result, f"{out}/layers")
     return result
 
 

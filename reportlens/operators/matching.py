@@ -9,8 +9,9 @@ pattern. The token rows carry no text; verified candidates are joined back to
 the reports on ``code``, which both sides are already partitioned by, so the
 text is never shuffled again.
 
-Regex matching (IDs and names used as unescaped patterns) cannot be keyed; it
-runs Python's ``re`` over each text with the broadcast needle list.
+Regex matching (IDs and names used as unescaped patterns) cannot be keyed. It
+runs Python's ``re``, but only for patterns whose fixed characters the text
+has; one automaton finds these for all patterns in a single pass.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 from reportlens.functions.text import (
     MATRIX_WORDS, key_is_whole_needle, keyword_pattern, literal_pattern, mentions, needle_key, python_regex, text_keys,
 )
+from reportlens.session import materialize
 
 HIT_COLUMNS = ["code", "matrix", "kind", "ord", "term_id"]
 MODES = {"id": ("id",), "name": ("name",), "both": ("id", "name")}
@@ -52,7 +55,6 @@ def needle_table(terms: DataFrame, by=("id", "name")) -> DataFrame:
         "*",
         needle_key(F.col("needle")).alias("key"),
         key_is_whole_needle(F.col("needle")).alias("single"),
-        literal_pattern(F.col("needle")).alias("pattern"),
     )
 
 
@@ -66,11 +68,12 @@ def term_hits(reports: DataFrame, terms: DataFrame, by=("id", "name"),
     needles = needle_table(terms, by)
     side = F.broadcast(needles) if _small(needles, BROADCAST_NEEDLES) else needles
     tokens = reports.select(key_col, F.explode(text_keys(F.col(text_col))).alias("key"))
-    candidates = tokens.join(side, "key")
     cols = [key_col, "matrix", "kind", "ord", "term_id", "by"]
+    # Stored, as both branches below read them: cutting the texts into tokens is the costly part.
+    candidates = materialize(tokens.join(side, "key").select(*cols, "single", F.when(~F.col("single"), F.col("needle")).alias("needle")))
     direct = candidates.where(F.col("single")).select(*cols)
     verified = (
-        candidates.where(~F.col("single")).select(*cols, "needle", "pattern")
+        candidates.where(~F.col("single")).select(*cols, "needle", literal_pattern(F.col("needle")).alias("pattern"))
         .join(reports.select(key_col, text_col), key_col)
         # A plain substring test first: most candidates share only the first word
         # with the text, and it avoids compiling their pattern at all.
@@ -129,15 +132,40 @@ _REGEX_HITS = T.StructType([
 ])
 
 
-def _compile_needles(rows):
-    compiled = []
-    for r in rows:
-        try:
-            compiled.append((r, re.compile(python_regex(r["needle"]))))
-        except re.error:
-            # A needle that is not a valid pattern matches nothing.
-            continue
-    return compiled
+def fixed_part(pattern: str) -> str:
+    """The longest run of characters that every match of ``pattern`` has; empty where that is hard to tell."""
+    if re.search(r"[|\[\]{}\\]|\(\?|\)[*?]", pattern):
+        return ""
+    # A character before * or ? may be missing, and the one before + is followed by others.
+    return max(re.split(r".[*?]+|[.^$()+*?]", pattern, flags=re.DOTALL), key=len)
+
+
+class Patterns:
+    """Dictionary rows by pattern, compiled once each, with an automaton of the patterns' fixed parts."""
+
+    def __init__(self, rows):
+        self.rows, self.always, by_part = {}, [], {}
+        for r in rows:
+            self.rows.setdefault(r["needle"], []).append(r)
+        for needle in self.rows:
+            try:
+                found = re.compile(python_regex(needle)).search, self.rows[needle]
+            except re.error:
+                continue  # a needle that is not a valid pattern matches nothing
+            by_part.setdefault(fixed_part(needle), []).append(found)
+        self.always = by_part.pop("", [])
+        self.parts = ahocorasick.Automaton()
+        for part, found in by_part.items():
+            self.parts.add_word(part, (part, found))
+        self.parts.make_automaton()
+
+    def matches(self, text: str):
+        """The rows whose pattern matches ``text``."""
+        seen = dict(value for _, value in self.parts.iter(text)) if len(self.parts) else {}
+        for group in (self.always, *seen.values()):
+            for search, rows in group:
+                if search(text):
+                    yield from rows
 
 
 def regex_term_hits(reports: DataFrame, terms: DataFrame, by=("id", "name"),
@@ -162,13 +190,11 @@ def regex_term_hits(reports: DataFrame, terms: DataFrame, by=("id", "name"),
 
 
 def _run_regex(batches, shared):
-    compiled = _compile_needles(shared.value)
+    patterns = Patterns(shared.value)
     for pdf in batches:
         out = []
         for key, text in zip(pdf["code"], pdf["text"]):
             if text is None:
                 continue
-            for r, pat in compiled:
-                if pat.search(text):
-                    out.append((key, r["matrix"], r["kind"], r["ord"], r["term_id"], r["by"]))
+            out += [(key, r["matrix"], r["kind"], r["ord"], r["term_id"], r["by"]) for r in patterns.matches(text)]
         yield pd.DataFrame(out, columns=["code", "matrix", "kind", "ord", "term_id", "by"])

@@ -62,7 +62,7 @@ def analyze_reports_to_layer(requests, pages, report_files, pdf_pages, terms, mo
     checked = validate_layer_requests(requests)
     hits = request_hits(requests, pages, report_files, pdf_pages, terms, mode)
     ids = hits.groupBy("request_id").agg(F.array_sort(F.collect_set("term_id")).alias("ids"))
-    rejected = F.col("error").isin("bad matrix", "bad color")
+    rejected = F.coalesce(F.col("error").isin("bad matrix", "bad color"), F.lit(False))
     j = checked.join(ids, "request_id", "left")
     tids = F.coalesce("ids", F.array().cast("array<string>"))
     return j.select(
@@ -124,7 +124,7 @@ ANALYZE_REPORTS_TO_LAYER_SQL = """
 WITH validated AS (""" + _VALIDATE + """),
 hits AS (""" + MERGE_HITS_SQL + """),
 ids AS (
-  SELECT v.*, v.error IN ('bad matrix', 'bad color') AS rejected,
+  SELECT v.*, coalesce(v.error IN ('bad matrix', 'bad color'), false) AS rejected,
          coalesce((SELECT list_sort(list(h.term_id)) FROM hits h WHERE h.request_id = v.request_id), []::VARCHAR[]) AS tids
   FROM validated v
 )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlens.functions.dates import format_day_first, parse_day_first
 from reportlens.functions.tuples import csv_field, parse_tuple_text, tuple_text
+from reportlens.session import materialize
 from reportlens.sources.tables import ARCHIVE_TEXT_COLUMNS, REPORT_ARCHIVE
 
 LIST_COLUMNS = [
@@ -48,9 +49,9 @@ def read_report_archive(archive: DataFrame) -> DataFrame:
 def csv_lines(table: DataFrame, sep: str = ";") -> DataFrame:
     """The interchange file as numbered lines: header first, then rows by code.
 
-    Consecutive line numbers come from a range-partitioned sort and
-    ``zipWithIndex`` (one small counting job), never from a single-partition
-    window.
+    The rows are sorted by range partitions and stored. A line's number is its
+    place in its partition plus the sizes of the partitions before, of which
+    there are few.
     """
     line = F.concat_ws(sep, *[
         csv_field(F.col("code"), sep), csv_field(F.col("title"), sep),
@@ -59,11 +60,13 @@ def csv_lines(table: DataFrame, sep: str = ";") -> DataFrame:
         *[csv_field(tuple_text(F.col(c)), sep) for c in LIST_COLUMNS],
         *[csv_field(F.col(c), sep) for c in LAYER_COLUMNS],
     ])
-    body = table.select("code", line.alias("line")).orderBy("code")
-    spark = table.sparkSession
-    numbered = body.rdd.zipWithIndex().map(lambda rx: (rx[1] + 2, rx[0]["line"]))
-    rows = spark.createDataFrame(numbered, "line_no bigint, line string")
-    header = spark.createDataFrame([(1, sep.join(CSV_HEADER))], "line_no bigint, line string")
+    # The id has the partition's number above 33 bits and the place in it below.
+    body = materialize(table.select("code", line.alias("line")).orderBy("code").select("line", F.monotonically_increasing_id().alias("id")))
+    body = body.select("line", F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND((1 << 33) - 1).alias("place"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = body.groupBy("part").agg(F.count("*").alias("n")).select("part", before.alias("before"))
+    rows = body.join(F.broadcast(starts), "part").select((F.col("before") + F.col("place") + 2).alias("line_no"), "line")
+    header = table.sparkSession.createDataFrame([(1, sep.join(CSV_HEADER))], "line_no bigint, line string")
     return header.unionByName(rows)
 
 

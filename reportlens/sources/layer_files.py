@@ -38,11 +38,14 @@ def read_layer_files(layer_files: DataFrame) -> DataFrame:
 def is_json_object(text):
     """True when the whole text parses as one JSON object.
 
-    Only an object has a key list, but anything may follow it; as the single
-    value of another object, the text must also end where its object ends.
+    Only an object has a key list, but anything may follow it. What follows
+    would have to begin with the end of an object when the text is the single
+    value of another object, and with the end of an array when it is the
+    single element of one, so nothing does.
     """
-    alone = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (alone == F.array(F.lit("x"))), F.lit(False))
+    alone = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))) == F.array(F.lit("x"))
+    return F.coalesce(
+        F.json_object_keys(text).isNotNull() & alone & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False))
 
 
 def layer_documents(layers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from reportlens import jobs
+from reportlens.functions.html import page_text_of
 from reportlens.functions.text import key_is_whole_needle
 from reportlens.operators import matching
 from reportlens.plans.analyze import write_request_layers
@@ -40,9 +41,10 @@ def test_page_errors_and_dictionary_are_written(spark, tmp_path):
 
 
 def test_only_a_whole_json_object_is_a_valid_layer(spark):
-    texts = ['{"name": "a"}', ' {"name": "a"} \n', '{"name": "a"} junk', '{"name": "a"}{}', '{}, "x": 1', '{}, "y": {}', "[1]", '"a"', "{", "", None]
+    texts = ['{"name": "a"}', ' {"name": "a"} \n', '{"name": "a"} junk', '{"name": "a"}{}', '{}, "x": 1', '{}, "y": {}', "[1]", '"a"', "{", "", None,
+             '{"a": 1}}', '{"a": 1}} junk', '{"a": 1}]', '{"a": 1}] [{}', '{}}, {"b": {}', '{"a": {}}, {}']
     rows = read_layer_files(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "file_name string, json_text string")).collect()
-    assert [r.valid for r in sorted(rows, key=lambda r: int(r.file_name))] == [True, True] + [False] * 9
+    assert [r.valid for r in sorted(rows, key=lambda r: int(r.file_name))] == [True, True] + [False] * 15
 
 
 def test_a_needle_ending_in_a_line_break_is_no_bare_word(spark):
@@ -50,6 +52,60 @@ def test_a_needle_ending_in_a_line_break_is_no_bare_word(spark):
     assert {r.needle: r.whole for r in rows.collect()} == {"Vault\n": False, "Vault": True}
 
 
+def test_jobs_write_what_they_set_aside(spark, tmp_path):
+    where = data_dir("odd")
+    invalid = jobs.read_stix_objects(spark, where, f"{tmp_path}/invalid").where("not valid").count()
+    assert spark.read.parquet(f"{tmp_path}/invalid").count() == invalid > 0
+    compendium = jobs.build_compendium(spark, where, f"{tmp_path}/compendium")
+    for kind in ("tactic", "technique"):
+        lines = spark.read.option("header", True).option("escape", '"').csv(f"{tmp_path}/compendium/compendium_{kind}s.csv")
+        assert sorted(map(tuple, lines.collect())) == sorted((r.term_id, r.name) for r in compendium.where(F.col("kind") == kind).collect())
+    results = jobs.analyze_reports_to_layer(spark, where, f"{tmp_path}/requests")
+    assert len(files_below(tmp_path / "requests/layers")) == results.where("error is null").count()
+    unloadable = spark.read.parquet(f"{tmp_path}/requests/unloadable")
+    assert unloadable.count() == jobs.classify_sources(spark, where).where("not loadable").count() > 0
+
+
+def test_requests_take_a_search_mode_and_a_dictionary(spark, tmp_path):
+    own = spark.createDataFrame([("enterprise", "technique", 0, "OWN1", "the")], "matrix string, kind string, ord int, term_id string, name string")
+    found = {mode: {i for r in jobs.analyze_reports_to_layer(spark, data_dir("odd"), f"{tmp_path}/{mode}", mode, own).collect() for i in r.technique_ids or []}
+             for mode in ("id", "name")}
+    assert found == {"id": set(), "name": {"OWN1"}}
+
+
+def test_fixed_part_is_in_every_match():
+    cases = {"T6001.002": "T6001", "Vault (Sealed)": "Vault ", "C++ tools": " tools", "ab?cd": "cd", "a|b": "", "(abc)?d": "", "x*": "", "a\\d": "", "Web Shell": "Web Shell"}
+    assert {p: matching.fixed_part(p) for p in cases} == cases
+
+
+def test_regex_matching_equals_a_search_per_pattern(spark):
+    needles = ["T6001.002", "Vault (Sealed)", "C+ tools", "ab?cd", "one|two", "x*", "(", "a.c", "Web Shell", "Shell", "[xy]z", ".", "(ab)+", "né"]
+    terms = spark.createDataFrame([("ics", "technique", i, n, None) for i, n in enumerate(needles)], "matrix string, kind string, ord int, term_id string, name string")
+    texts = ["T6001/002 Vault Sealed", "xT6001.002 Vault (Sealed)", "CCC tools acd abcd", "two Web Shells", "Web Shell yz", "a\nc abab né", "", None, "née a-c"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "code string, text string")
+
+    def mentioned(needle, text):
+        try:
+            return re.search(rf"\b(?:{needle})\b", text or "")
+        except re.error:
+            return None
+
+    want = {(str(i), n) for i, t in enumerate(texts) for n in needles if t is not None and mentioned(n, t)}
+    assert {(r.code, r.term_id) for r in matching.match_terms(rows, terms, syntax="regex").collect()} == want
+
+
+def test_page_text_keeps_the_text_nodes_of_html5():
+    cases = {
+        "<title>a <b>x</b> &amp; c</title>y": "a <b>x</b> & c|y",
+        " <!doctype html> <html> <head> <title>t</title> </head><body>z": " |t| |z",
+        "<p>a < b &lt; c</p> d": "a < b < c| d",
+        "<p>a\r\nb\rc<!-- x -->d</i>e</p>": "a\nb\nc|de",
+        "<pre>\n\na</pre><textarea>\n<p>q</textarea>": "\na|<p>q",
+        "  text <i>x</i><script>a < b</script>": "text |x",
+    }
+    assert {html: page_text_of(html, "|") for html in cases} == cases
+
+
 def test_regex_matching_takes_dictionaries_in_parts(spark, monkeypatch):
     monkeypatch.setattr(matching, "REGEX_NEEDLES", 7)
     terms = spark.createDataFrame([("ics", "technique", i, f"T{6000 + i}", f"name{i}.x") for i in range(25)],
