@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlens.llm.license_texts import LICENSE_TEXTS, ONE_LINE_NOTICES
+from reportlens.llm.storage import saved
 from reportlens.llm.texts import plain_words
 
 LEAST_SIMILARITY = 0.75
-FOUND = "start int, n_words int, license string, similarity double"
 
 
 def bigrams(text: str) -> list[str]:
@@ -72,15 +72,17 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = ON
         .groupBy("pair").agg(F.collect_list(F.struct("template", "at", "size")).alias("places")))
     texts = F.broadcast(spark.createDataFrame([(i, name, sorted(set(own))) for i, name, own in known], "template int, license string, known array<string>"))
 
-    row = ["doc_id", F.xxhash64("text").alias("version")]
-    words = docs.select(*row, plain_words(F.col("text")).alias("words"))
+    # Texts with an anchor are stored and cut into pairs; the longer words of the anchors tell most others apart at once.
+    pairs = sorted({b for _, _, own in known for b, _ in anchors(own, least)})
+    words = docs.select("doc_id", F.xxhash64("text").alias("version"), plain_words(F.col("text")).alias("words"))
+    words = saved(words.where(
+        F.arrays_overlap("words", F.lit(sorted({max(b.split(), key=len) for b in pairs}))) & F.arrays_overlap(word_pairs(F.col("words")), F.lit(pairs))), "licenses")
     met = words.select("doc_id", "version", F.size("words").alias("n"), F.posexplode(word_pairs(F.col("words"))).alias("position", "pair")).join(places, "pair")
     met = met.select("doc_id", "version", "n", "position", F.explode("places").alias("place"))
     size = F.least("place.size", "n")
     start = F.greatest(F.lit(0), F.least(F.col("position") - F.col("place.at"), F.col("n") - size))
     windows = met.groupBy("doc_id", "version").agg(F.collect_set(F.struct(start.alias("start"), size.alias("n_words"), F.col("place.template").alias("template"))).alias("windows"))
 
-    # Only texts with an anchor are read again, each once.
     some = words.withColumnRenamed("doc_id", "id").withColumnRenamed("version", "v").join(
         windows, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version"))).dropDuplicates(["doc_id", "version"])
     cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["n_words"].alias("n_words"), w["template"].alias("template"),
