@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,17 +19,21 @@ from reportlens.llm.tagger import WINDOW, Tagger, codes
 from reportlens.llm.texts import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
+# An address is found from its at sign, and a number from its first digit, so long runs of letters or digits are read once.
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 SIGNS = r"[0-9@]"
 # Characters that the tagger sees on either side of a digit or at sign.
 MARGIN = 24
-# The tagger is fitted on at most so many labelled stretches, chosen by hash of their text.
-MOST_EXAMPLES = 600
+# Longer runs of digits and at signs are no personal data.
+LONGEST_RUN = 40
+# The tagger is fitted on at most so many labelled stretches of each kind, and of none, chosen by hash of their text.
+MOST_EXAMPLES = 150
 SPAN = "kind string, start int, stop int, by string"
 
 Span = tuple[str, int, int]
@@ -49,16 +53,39 @@ def passes(kind: str, value: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where ``text`` has e-mail addresses: leftmost first, each as long as it can be."""
+    begin, at = 0, text.find("@")
+    while at >= 0:
+        before, domain = text[begin:at], DOMAIN.match(text, at)
+        start = begin + len(before.rstrip(LOCAL_PART))
+        begin = at + 1
+        if domain and start < at:
+            yield start, domain.end()
+            begin = domain.end()
+        at = text.find("@", begin)
+
+
 def exact_spans(text: str) -> list[Span]:
     """Spans of the exact forms, by kind, then start; matches that fail their test are dropped."""
-    return [(kind, m.start(), m.end()) for kind in KINDS if kind != "email" or "@" in text
-            for m in FORMS[kind].finditer(text) if passes(kind, m[0])]
+    return [("email", start, stop) for start, stop in addresses(text)] + [
+        (kind, m.start(), m.end()) for kind, form in FORMS.items() for m in form.finditer(text) if passes(kind, m[0])]
+
+
+def plausible(kind: str, value: str) -> bool:
+    """Whether a loosely written ``value`` can be what the tagger takes it for. Addresses of machines have one form only."""
+    digits = re.sub(r"[^0-9]", "", value)
+    if kind == "email":
+        return re.search(r"\w\x20?@\x20?\w", value) is not None
+    return kind == "card" and 13 <= len(digits) <= 19 and luhn(digits) or kind == "phone" and 8 <= len(digits) <= 15
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
     """The parts of ``text`` within ``MARGIN`` characters of a digit or at sign."""
     start = stop = None
     for m in re.finditer(SIGNS + "+", text):
+        if m.end() - m.start() > LONGEST_RUN:
+            continue
         if stop is None or m.start() - MARGIN > stop:
             if stop is not None:
                 yield start, stop
@@ -73,22 +100,37 @@ def labelled_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = []
         for text in batch.column(0):
             text = text.as_py() or ""
-            spans = exact_spans(text)
-            for start, stop in stretches(text):
-                for at in range(start, stop, WINDOW):
-                    part = text[at : at + WINDOW]
-                    rows.append((part, [KINDS.index(k) * 10_000 + (a - at) * 100 + min(b - at, WINDOW) for k, a, b in spans if at <= a < at + WINDOW]))
+            labels, inner = np.zeros(len(text), np.uint8), np.zeros(len(text) + 1, bool)
+            for kind, start, stop in exact_spans(text):
+                labels[start:stop] = 1 + KINDS.index(kind)
+                inner[start + 1 : stop] = True
+            for at, stop in stretches(text):
+                while at < stop:
+                    end = min(at + WINDOW, stop)
+                    while end > at and inner[end]:  # never cut within a span
+                        end -= 1
+                    if end > at and not inner[at]:
+                        rows.append((text[at:end], labels[at:end].tobytes(), int(labels[at:end].max())))
+                    at = end if end > at else at + WINDOW
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["part", "spans"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["part", "labels", "kind"])
 
 
 def variants(text: str, labels: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-    """The example, and how people also write such data: telephone numbers without the plus, other digits."""
+    """The example, and how people also write such data: no plus, dots in card numbers, blanks around the at sign.
+
+    Other digits would break the check digit of a card number, so they are tried on the rest only.
+    """
     yield text, labels
-    yield "".join(str((int(c) * 7 + 3) % 10) if c.isascii() and c.isdigit() else c for c in text), labels
-    keep = np.array([c != "+" for c in text], bool)
-    if not keep.all() and (labels == 1 + KINDS.index("phone")).any():
-        yield text.replace("+", ""), labels[keep]
+    email, card, phone = (1 + KINDS.index(kind) for kind in ("email", "card", "phone"))
+    if not (labels == card).any():
+        yield "".join(str((int(c) * 7 + 3) % 10) if c.isascii() and c.isdigit() else c for c in text), labels
+    loose = []
+    for c, label in zip(text, labels.tolist(), strict=True):
+        new = "" if label == phone and c == "+" else "." if label == card and c in " -" else " @ " if label == email and c == "@" else c
+        loose += [(x, label) for x in new]
+    if "".join(x for x, _ in loose) != text and len(loose) <= WINDOW:
+        yield "".join(x for x, _ in loose), np.array([label for _, label in loose])
 
 
 def fit_tagger(examples: list[tuple[str, np.ndarray]]) -> Tagger:
@@ -104,16 +146,11 @@ def fit_tagger(examples: list[tuple[str, np.ndarray]]) -> Tagger:
 
 
 def learn_from(docs: DataFrame) -> Tagger:
-    """A tagger fitted on at most ``MOST_EXAMPLES`` stretches of ``docs``, labelled by the exact forms in them."""
-    some = (docs.where(F.col("text").rlike(SIGNS)).select("text").mapInArrow(labelled_examples, "part string, spans array<long>")
-            .dropDuplicates(["part"]).orderBy(F.xxhash64("part"), "part").limit(MOST_EXAMPLES).collect())
-    examples = []
-    for part, spans in some:
-        labels = np.zeros(len(part), np.int64)
-        for packed in spans:
-            labels[packed % 10_000 // 100 : packed % 100] = 1 + packed // 10_000
-        examples.append((part, labels))
-    return fit_tagger(examples)
+    """A tagger fitted on stretches of ``docs``, at most ``MOST_EXAMPLES`` per kind, labelled by the exact forms in them."""
+    parts = docs.where(F.col("text").rlike(SIGNS)).select("text").mapInArrow(labelled_examples, "part string, labels binary, kind long")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("part"), "part"))
+    some = parts.dropDuplicates(["part"]).withColumn("place", place).where(F.col("place") <= MOST_EXAMPLES).orderBy("kind", "place").collect()
+    return fit_tagger([(r.part, np.frombuffer(r.labels, np.uint8).astype(np.int64)) for r in some])
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
@@ -126,7 +163,7 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
             turns = np.flatnonzero(np.diff(np.concatenate([[-1], labels, [-1]])))
             for a, b in zip(turns[:-1].tolist(), turns[1:].tolist(), strict=True):
                 value = texts[i][start + a : start + b]
-                if labels[a] and (("@" in value) if labels[a] == 1 else sum(c.isdigit() for c in value) >= 7):
+                if labels[a] and plausible(KINDS[labels[a] - 1], value):
                     out[i].append((KINDS[labels[a] - 1], start + a + len(value) - len(value.lstrip()), start + b - len(value) + len(value.rstrip())))
     return out
 

@@ -60,7 +60,7 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """
     parts = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
     part = F.split(F.lit(",".join(map(repr, parts))), ",").cast("array<double>")
-    code = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.ascii(F.substring(value, i, 1)))
+    code = F.transform(F.split(value, ""), F.ascii)  # all characters in one pass
 
     def slide(codes: Column) -> Column:
         start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(float(window * window)).alias("least"))
