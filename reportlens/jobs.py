@@ -217,11 +217,11 @@ def scrape_advisories_to_table(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def write_report_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the updated report table as the ';' interchange file and return its numbered lines."""
     c = Corpus(spark, data_dir)
-    lines = archive_source.csv_lines(scrape.scrape_advisories_to_table(c.parsed, c.typed_archive, c.terms))
-    dictionary_files.write_line_files(
-        spark, lines.withColumn("file_name", F.lit(scrape.REPORT_TABLE_CSV)), out_dir or new_work_dir(spark, "report-table"))
-    return lines
+    rows = archive_source.rendered_rows(scrape.scrape_advisories_to_table(c.parsed, c.typed_archive, c.terms))
+    archive_source.write_csv_parts(rows, f"{(out_dir or new_work_dir(spark, 'report-table')).rstrip('/')}/{scrape.REPORT_TABLE_CSV}")
+    return archive_source.numbered_lines(rows)
 
 
 def report_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +446,13 @@ def refresh_report_table_stream(spark: SparkSession, data_dir: str, out_dir: str
         out_dir or f"{work}/out", checkpoint or f"{work}/checkpoint", glob="advisory_pages.parquet")
 
 
-def stream_tag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tag_prevalence(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Term prevalence that the refresh job keeps up to date with every batch of landed pages."""
     c = Corpus(spark, data_dir)
-    final = refresh_report_table_stream(spark, data_dir)
-    return refresh.stream_tag_prevalence(final, c.terms)
+    work = new_work_dir(spark, "refresh")
+    out = out_dir or f"{work}/out"
+    refresh.refresh_report_table_stream(
+        spark, data_dir, c.typed_archive, c.terms, out, checkpoint or f"{work}/checkpoint",
+        glob="advisory_pages.parquet", count_terms=True)
+    return refresh.stream_tag_prevalence(spark, out, c.typed_archive, c.terms)

@@ -42,18 +42,45 @@ def tag_term_map(tags: DataFrame, ids: DataFrame) -> DataFrame:
     return hits.select(F.col("code").alias("tag"), "kind", "term_id").distinct()
 
 
+def _with_shares(ids: DataFrame, counts: DataFrame, total: Column, period: Column) -> DataFrame:
+    """Every ID with its count ``n`` (0 where ``counts`` has none) and its share of ``total``."""
+    n = F.coalesce("n", F.lit(0))
+    return ids.join(counts, ["kind", "term_id"], "left").select(
+        "kind", "term_id", period.alias("period"), n.cast("bigint").alias("n_reports"),
+        total.cast("bigint").alias("total_reports"), percentage(n, total).alias("pct"),
+    )
+
+
 def _prevalence(rows: DataFrame, terms: DataFrame, period: Column, key: str = "line_no") -> DataFrame:
     ids = compendium_ids(terms)
     tags = report_tags(rows, key)
     mentioned = tags.join(tag_term_map(tags, ids), "tag").select(key, "kind", "term_id").distinct()
     counts = mentioned.groupBy("kind", "term_id").agg(F.count("*").alias("n"))
-    total = rows.select(F.count("*")).scalar()
-    return ids.join(counts, ["kind", "term_id"], "left").select(
-        "kind", "term_id", period.alias("period"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_reports"),
-        total.cast("bigint").alias("total_reports"),
-        percentage(F.coalesce("n", F.lit(0)), total).alias("pct"),
-    )
+    return _with_shares(ids, counts, rows.select(F.count("*")).scalar(), period)
+
+
+def count_changes(added: DataFrame, removed: DataFrame | None, terms: DataFrame) -> DataFrame:
+    """How the number of reports that mention each term changes when rows of a report table are replaced.
+
+    Both tables have one row per code; a code in both that kept its tags changes
+    nothing. The row without a term (null ``kind`` and ``term_id``) has the
+    change in the number of reports.
+    """
+    rows = added.select("code", *LIST_COLUMNS, F.lit(1).alias("weight"))
+    if removed is not None:
+        rows = rows.unionByName(removed.select("code", *LIST_COLUMNS, F.lit(-1).alias("weight")))
+    tags = report_tags(rows.withColumn("report", F.struct("code", "weight")), "report")
+    mentioned = tags.join(tag_term_map(tags, compendium_ids(terms)), "tag").select("report", "kind", "term_id").distinct()
+    per_term = mentioned.groupBy("kind", "term_id").agg(F.sum("report.weight").alias("n"))
+    none = F.lit(None).cast("string")
+    return per_term.unionByName(rows.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("n"))
+                                .select(none.alias("kind"), none.alias("term_id"), "n"))
+
+
+def prevalence_of_counts(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Prevalence from summed ``count_changes``."""
+    total = counts.where("term_id is null").select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    return rank_prevalence(_with_shares(compendium_ids(terms), counts.where("term_id is not null"), total, F.lit("Global")))
 
 
 def rank_prevalence(prevalence: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reportlens import jobs
 from reportlens.corpus import Corpus
-from reportlens.operators import table
+from reportlens.operators import prevalence, table
 from reportlens.plans import scrape
 from reportlens.sources import archive
 from reportlens.sources.tables import read_table
@@ -37,7 +37,11 @@ def test_stream_over_several_landings_equals_batch(spark, scratch, folder):
     final = None
     for i, part in enumerate(parts):
         part.write.parquet(os.path.join(landing, f"landing={i}"))
-        final = refresh.refresh_report_table_stream(spark, landing, corpus.typed_archive, corpus.terms, out, checkpoint)
+        final = refresh.refresh_report_table_stream(
+            spark, landing, corpus.typed_archive, corpus.terms, out, checkpoint, count_terms=i != 1)
+        # Counts kept from batch to batch, and the whole count where one batch kept none, equal a fresh count.
+        kept = refresh.stream_tag_prevalence(spark, out, corpus.typed_archive, corpus.terms)
+        assert rows_of_spark(kept) == rows_of_spark(prevalence.tag_prevalence(final, corpus.terms))
     assert rows_of_spark(final) == rows_of_spark(batch)
     # A restart with nothing new changes nothing.
     again = refresh.refresh_report_table_stream(spark, landing, corpus.typed_archive, corpus.terms, out, checkpoint)
