@@ -70,15 +70,24 @@ def color_error(r: Column, g: Column, b: Column) -> Column:
     return ~all_null & bad
 
 
-def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Column) -> Column:
-    """The layer document as a struct, fields in the order viewers write them."""
-    def technique(tid: Column) -> Column:
+def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Column, scores: Column | None = None) -> Column:
+    """The layer document as a struct, fields in the order viewers write them.
+
+    ``scores`` has a number for each technique; the gradient then ends at the greatest.
+    """
+    def technique(tid: Column, *score: Column) -> Column:
         return F.struct(
             tid.alias("techniqueID"), color.alias("color"), F.lit("").alias("comment"),
             F.lit(True).alias("enabled"), empty_strings().alias("metadata"), empty_strings().alias("links"),
-            F.lit(True).alias("showSubtechniques"),
+            F.lit(True).alias("showSubtechniques"), *score,
         )
 
+    if scores is None:
+        techniques, greatest = F.transform(technique_ids, lambda tid: technique(tid)), F.lit(GRADIENT_MAX)
+    else:
+        techniques = F.zip_with(technique_ids, scores, lambda tid, score: technique(tid, score.alias("score")))
+        greatest = F.coalesce(F.array_max(scores), F.lit(GRADIENT_MAX))
+
     return F.struct(
         name.alias("name"),
         F.struct(*[F.lit(v).alias(k) for k, v in VERSIONS.items()]).alias("versions"),
@@ -93,10 +102,10 @@ def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Col
             F.lit("none").alias("expandedSubtechniques"),
         ).alias("layout"),
         F.lit(False).alias("hideDisabled"),
-        F.transform(technique_ids, technique).alias("techniques"),
+        techniques.alias("techniques"),
         F.struct(
             F.array(*[F.lit(c) for c in GRADIENT_COLORS]).alias("colors"),
-            F.lit(GRADIENT_MIN).alias("minValue"), F.lit(GRADIENT_MAX).alias("maxValue"),
+            F.lit(GRADIENT_MIN).alias("minValue"), greatest.alias("maxValue"),
         ).alias("gradient"),
         empty_strings().alias("legendItems"), empty_strings().alias("metadata"), empty_strings().alias("links"),
         F.lit(False).alias("showTacticRowBackground"),
@@ -107,12 +116,12 @@ def layer_struct(name: Column, matrix: Column, technique_ids: Column, color: Col
     )
 
 
-def layer_json(name: Column, matrix: Column, technique_ids: Column, color: Column) -> Column:
+def layer_json(name: Column, matrix: Column, technique_ids: Column, color: Column, scores: Column | None = None) -> Column:
     """The layer document as JSON text."""
-    return F.to_json(layer_struct(name, matrix, technique_ids, color))
+    return F.to_json(layer_struct(name, matrix, technique_ids, color, scores))
 
 
-def layer_json_sql(name: str, matrix: str, ids: str, color: str) -> str:
+def layer_json_sql(name: str, matrix: str, ids: str, color: str, scores: str | None = None) -> str:
     """DuckDB expression of the same layer document as compact JSON text, for test oracles."""
     def lit_list(values):
         return "[" + ", ".join("'" + v + "'" for v in values) + "]::VARCHAR[]"
@@ -121,14 +130,15 @@ def layer_json_sql(name: str, matrix: str, ids: str, color: str) -> str:
         f"WHEN '{m}' THEN {lit_list(names)}" for m, names in PLATFORMS.items()) + " END"
     versions = "{" + ", ".join(f"'{k}': '{v}'" for k, v in VERSIONS.items()) + "}"
     technique = ("{'techniqueID': t, 'color': " + color + ", 'comment': '', 'enabled': true, "
-                 "'metadata': []::VARCHAR[], 'links': []::VARCHAR[], 'showSubtechniques': true}")
+                 "'metadata': []::VARCHAR[], 'links': []::VARCHAR[], 'showSubtechniques': true" + (f", 'score': {scores}[i]" if scores else "") + "}")
+    greatest = f"coalesce(list_max({scores}), {GRADIENT_MAX})" if scores else str(GRADIENT_MAX)
     return ("to_json({'name': " + name + ", 'versions': " + versions + ", 'domain': " + matrix + " || '-attack', "
             "'description': '', 'filters': {'platforms': " + platforms + "}, 'sorting': 0, "
             "'layout': {'layout': 'side', 'aggregateFunction': 'average', 'showID': false, 'showName': true, "
             "'showAggregateScores': false, 'countUnscored': false, 'expandedSubtechniques': 'none'}, "
-            "'hideDisabled': false, 'techniques': list_transform(" + ids + ", lambda t: " + technique + "), "
+            "'hideDisabled': false, 'techniques': list_transform(" + ids + ", lambda t, i: " + technique + "), "
             "'gradient': {'colors': " + lit_list(GRADIENT_COLORS) + ", 'minValue': " + str(GRADIENT_MIN)
-            + ", 'maxValue': " + str(GRADIENT_MAX) + "}, "
+            + ", 'maxValue': " + greatest + "}, "
             "'legendItems': []::VARCHAR[], 'metadata': []::VARCHAR[], 'links': []::VARCHAR[], "
             "'showTacticRowBackground': false, 'tacticRowBackground': '" + TACTIC_ROW_BACKGROUND + "', "
             "'selectTechniquesAcrossTactics': false, 'selectSubtechniquesWithParent': false, "

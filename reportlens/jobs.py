@@ -14,7 +14,7 @@ from reportlens.corpus import Corpus
 from reportlens.operators import (
     crawl, dictionary, evidence, layers, matching, prevalence, relations, releases, similarity, succession, table, tagging,
 )
-from reportlens.plans import analyze, scrape
+from reportlens.plans import analyze, intake, scrape
 from reportlens.plans.dictionary_build import build_and_write_dictionary
 from reportlens.session import materialize, new_work_dir
 from reportlens.sources import archive as archive_source
@@ -404,6 +404,31 @@ def analyze_reports_to_layer(spark: SparkSession, data_dir: str, out_dir: str |
     return result
 
 
+def intake_folder_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix: str = "enterprise",
+                         mode: str = "id", color: str = "#FF6600", techniques: DataFrame | None = None) -> DataFrame:
+    """One layer per stored text or PDF report, from the team's own techniques of the matrix or a given dictionary.
+
+    ``out_dir`` (by default a fresh folder) receives the documents in ``layers/``
+    and the reports that can't be read in ``unreadable/``.
+    """
+    c = Corpus(spark, data_dir)
+    if techniques is None:
+        techniques = dictionary_files.read_user_dictionary(
+            c.table("user_terms").where(F.col("file_name") == f"{matrix}_techniques.csv"))
+    reports = intake.folder_reports(c.table("report_files"), c.table("pdf_pages"))
+    result = materialize(intake.intake_folder_layers(reports, techniques, matrix, mode, color))
+    intake.write_folder_layers(result, out_dir or new_work_dir(spark, "folder-layers"))
+    return result
+
+
+def prevalence_heatmap_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One layer per matrix that scores techniques by the stored reports mentioning them, also written as documents."""
+    c = Corpus(spark, data_dir)
+    result = materialize(layers.prevalence_heatmap_layer(prevalence.report_prevalence(c.typed_archive, c.terms), c.terms))
+    layer_files.write_layer_files(result, out_dir or new_work_dir(spark, "heatmap"))
+    return result
+
+
 def corpus_layer(spark: SparkSession, data_dir: str, matrix: str = "enterprise", name: str = "layer",
                  color: str = "#FFFF00") -> DataFrame:
     return layers.corpus_layer(Corpus(spark, data_dir).hits, matrix, name, color)

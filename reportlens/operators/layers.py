@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlens.functions.layers import (
-    DEFAULT_COLOR, DEFAULT_LAYER_NAME, color_error, domain_of, hex_color, layer_json, platforms_of,
+    DEFAULT_COLOR, DEFAULT_LAYER_NAME, color_error, domain_of, hex_color, layer_json, layer_json_sql, platforms_of,
 )
 from reportlens.operators.tagging import MATRIX_ORDER
 
@@ -35,6 +35,23 @@ def corpus_layer(hits: DataFrame, matrix: str = "enterprise", name: str = DEFAUL
     )
 
 
+def prevalence_heatmap_layer(prevalence: DataFrame, terms: DataFrame) -> DataFrame:
+    """One layer per matrix of the techniques that reports mention, scored by the number of those reports.
+
+    A matrix without any such technique gets an empty layer.
+    """
+    counted = prevalence.where((F.col("kind") == "technique") & (F.col("n_reports") > 0)).select("term_id", "n_reports")
+    scored = (terms.where(F.col("kind") == "technique").select("matrix", "term_id").distinct().join(counted, "term_id")
+              .groupBy("matrix").agg(F.array_sort(F.collect_list(F.struct("term_id", "n_reports"))).alias("found")))
+    matrices = terms.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, MATRIX_ORDER))).alias("matrix"))
+    filled = matrices.join(scored, "matrix", "left").select(
+        "matrix", F.concat(F.lit("prevalence-"), F.col("matrix")).alias("layer_name"),
+        F.coalesce("found.term_id", empty_strings()).alias("technique_ids"),
+        F.coalesce("found.n_reports", F.array().cast("array<bigint>")).alias("scores"))
+    document = layer_json(F.col("layer_name"), F.col("matrix"), F.col("technique_ids"), F.lit(""), F.col("scores"))
+    return filled.withColumn("layer_json", document)
+
+
 def validate_layer_requests(requests: DataFrame) -> DataFrame:
     """Normalised options of each request: matrix, domain, platforms, name, colour, and the first error."""
     matrix = F.coalesce(F.lower(F.trim(F.col("matrix"))), F.lit("enterprise"))
@@ -244,3 +261,22 @@ SELECT l.code,
        (SELECT doc FROM docs d WHERE d.code = l.code AND d.matrix = 'mobile') AS layer_mobile
 FROM latest_pages l
 """
+
+
+# DuckDB statement of prevalence_heatmap_layer over the stored table, a test oracle.
+from reportlens.operators.dictionary import DICTIONARY_CTE as _TERMS
+from reportlens.operators.prevalence import REPORT_PREVALENCE_SQL as _SHARES
+
+PREVALENCE_HEATMAP_LAYER_SQL = "WITH " + _TERMS + """,
+shares AS (""" + _SHARES + """),
+scored AS (
+  SELECT matrix, list(term_id ORDER BY term_id) AS technique_ids, list(n_reports ORDER BY term_id) AS scores
+  FROM (SELECT DISTINCT matrix, kind, term_id FROM dictionary) JOIN shares USING (kind, term_id)
+  WHERE kind = 'technique' AND n_reports > 0 GROUP BY matrix
+),
+filled AS (
+  SELECT matrix, 'prevalence-' || matrix AS layer_name, coalesce(technique_ids, []) AS technique_ids, coalesce(scores, []) AS scores
+  FROM (SELECT unnest(['enterprise', 'ics', 'mobile']) AS matrix) LEFT JOIN scored USING (matrix)
+)
+SELECT *, """ + layer_json_sql("layer_name", "matrix", "technique_ids", "''", "scores") + """ AS layer_json FROM filled
+"""

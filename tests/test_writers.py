@@ -10,6 +10,7 @@ from reportlens import jobs
 from reportlens.functions.html import page_text_of
 from reportlens.functions.text import key_is_whole_needle
 from reportlens.operators import matching
+from reportlens.plans import intake
 from reportlens.plans.analyze import write_request_layers
 from reportlens.sources.layer_files import read_layer_files, write_layer_files
 
@@ -114,3 +115,24 @@ def test_regex_matching_takes_dictionaries_in_parts(spark, monkeypatch):
     hits = matching.regex_term_hits(spark.createDataFrame(list(texts.items()), "code string, text string"), terms).collect()
     want = {(c, f"T{6000 + i}") for c, t in texts.items() for i in range(25) if re.search(f"T{6000 + i}|name{i}.x", t)}
     assert {(h.code, h.term_id) for h in hits} == want
+
+
+def test_folder_layers_follow_their_options(spark, tmp_path):
+    own = spark.createDataFrame([("X1", "Web Shell"), ("X2", None), ("", "Vault"), (None, "Vault")], "term_id string, name string")
+    files = spark.createDataFrame([("in/a.txt", "X1, X2"), ("in/b.txt", "a Web Shell"), ("in/c.txt", "")], "file_path string, content string")
+    pages = spark.createDataFrame([("in/a.txt", 1, "X2", None), ("in/d.pdf", 1, None, "locked")],
+                                  "file_path string, page_no int, text string, extract_error string")
+    reports = intake.folder_reports(files, pages)
+    found = {}
+    for mode in ("id", "name", "both"):
+        result = intake.intake_folder_layers(reports, own, "ics", mode, "#010203")
+        found[mode] = {(r.source, r.format): r.technique_ids for r in result.collect()}
+    assert found["id"] == {("in/a.txt", "text"): ["X1", "X2"], ("in/b.txt", "text"): [], ("in/c.txt", "text"): [],
+                           ("in/a.txt", "pdf"): ["X2"], ("in/d.pdf", "pdf"): None}
+    assert found["name"][("in/b.txt", "text")] == ["X1"] == found["both"][("in/b.txt", "text")]
+    assert all(found["both"][k] == (None if v is None else sorted({*v, *found["name"][k]})) for k, v in found["id"].items())
+    intake.write_folder_layers(result, str(tmp_path))
+    assert files_below(tmp_path / "layers") == {"text/in%2Fa.txt.json", "text/in%2Fb.txt.json", "text/in%2Fc.txt.json", "pdf/in%2Fa.txt.json"}
+    layer = json.loads((tmp_path / "layers/pdf/in%2Fa.txt.json").read_text())
+    assert (layer["name"], layer["domain"], layer["techniques"][0]["color"]) == ("in/a.txt", "ics-attack", "#010203")
+    assert [r.error for r in spark.read.parquet(f"{tmp_path}/unreadable").collect()] == ["locked"]
