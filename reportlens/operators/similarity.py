@@ -1,26 +1,35 @@
-"""Reports with the most similar technique sets: an exact top-k join that compares few of all pairs.
+"""Reports with the most similar technique sets: an exact top-k search over blocks of sets.
 
 1. Reports with equal sets are one class; only the first codes of a class can
    show in a list of k.
-2. Each class is compared with its neighbours in the sorted order of all
-   sets, rare techniques first. The k-th best overlap found there is a bound:
-   nothing below it can be in the class's list.
-3. Two sets with an overlap of at least that bound have similar sizes, and one
-   of the class's rarest techniques is in both (length and prefix filter). So
-   a class is joined with the sets of those sizes that hold one of those
-   techniques, and a pair is kept only at the rarest technique it shares.
+2. Classes are sorted by size and cut into blocks. Each block meets all blocks,
+   those of the most similar sizes first, and keeps the k best of every set. A
+   product of two matrices counts the shared techniques of all their pairs.
+3. Two sets overlap by at most the ratio of their sizes, so sets too small or
+   too large for a list that is already good are not compared.
+
+Time grows with the square of the number of distinct sets; a task holds two
+blocks, whatever their number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlens.operators.tagging import TAGGING_CTE
 from reportlens.session import materialize
 
-# Below the distance of any two different overlaps of sets of techniques.
-EPSILON = 1e-9
+# Sets of a block: few enough for a task's memory, and enough blocks to keep all cores busy.
+LEAST_IN_BLOCK, MOST_IN_BLOCK = 1024, 8192
+BLOCKS_PER_CORE = 3
+# Sets of another block compared at once; fewer at first, while nearly every pair would enter a list.
+COMPARED = 1024
+COMPARED_FIRST = 64
+# Above the rounding errors of a product in single precision.
+SLACK = 0.01
 
 
 def technique_sets(table: DataFrame) -> DataFrame:
@@ -29,66 +38,103 @@ def technique_sets(table: DataFrame) -> DataFrame:
     return table.select("code", ids.alias("ids")).where(F.size("ids") > 0)
 
 
-def as_bits(sets: DataFrame) -> DataFrame:
-    """``sets`` with each ID as a number, rare ones first: ``code``, sorted ``numbers`` and the same as ``bits``, 64 to a word.
-
-    There are as many numbers as the taxonomy has techniques, so a set has a few dozen words.
-    """
+def numbered_sets(sets: DataFrame) -> DataFrame:
+    """``code`` and the set as sorted ``numbers``: each ID has one, below the number of techniques in the taxonomy."""
     rows = sets.select("code", F.explode("ids").alias("id"))
-    number = (F.row_number().over(Window.orderBy("n", "id")) - 1).alias("number")
-    numbers = materialize(rows.groupBy("id").agg(F.count("*").alias("n")).select("id", number))
-    last = numbers.agg(F.coalesce(F.max("number"), F.lit(0))).scalar()
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % 64)
-    words = rows.join(numbers, "id").groupBy("code", F.floor(F.col("number") / 64).cast("int").alias("word")).agg(
-        F.bit_or(bit).alias("bits"), F.collect_list("number").alias("numbers"))
-    found = words.groupBy("code").agg(
-        F.array_sort(F.flatten(F.collect_list("numbers"))).alias("numbers"),
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")).withColumn("last", F.floor(last / 64).cast("int"))
-    bits = F.transform(F.sequence(F.lit(0), "last"), lambda word: F.coalesce(F.try_element_at("words", word), F.lit(0).cast("long")))
-    return found.select("code", "numbers", bits.alias("bits"))
-
-
-def n_shared(a: Column, b: Column) -> Column:
-    """How many bits both words arrays have."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, n: total + n)
-
-
-def overlap(shared: Column, a: Column, b: Column) -> Column:
-    """IDs in both sets / IDs in either, from the number of shared ones and both sizes."""
-    return shared / (a + b - shared)
+    numbers = materialize(rows.select("id").distinct().select("id", (F.row_number().over(Window.orderBy("id")) - 1).alias("number")))
+    return rows.join(numbers, "id").groupBy("code").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
 
 
 def set_classes(sets: DataFrame, k: int) -> DataFrame:
-    """Each distinct set with its ``size``, its number of reports (``members``) and the first k + 1 of their ``codes``."""
-    place = F.row_number().over(Window.partitionBy("bits").orderBy("code"))
-    first = sets.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("bits").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    return sets.groupBy("bits").agg(F.count("*").alias("members"), F.any_value("numbers").alias("numbers")).join(first, "bits").withColumn(
-        "size", F.size("numbers"))
-
-
-def with_bound(classes: DataFrame, k: int) -> DataFrame:
-    """``classes`` with an overlap that at least k other reports reach; 0 if too few neighbours are found."""
-    near = Window.partitionBy(F.col("numbers")[0]).orderBy("numbers").rowsBetween(-k, k)
-    others = F.filter(F.collect_list(F.struct("bits", "size")).over(near), lambda other: other["bits"] != F.col("bits"))
-    equal = F.array_repeat(F.lit(1.0), F.least(F.col("members") - 1, F.lit(k)).cast("int"))
-    found = F.transform(others, lambda other: overlap(n_shared(F.col("bits"), other["bits"]), F.col("size"), other["size"]))
-    return classes.withColumn("bound", F.coalesce(F.get(F.sort_array(F.concat(equal, found), asc=False), k - 1), F.lit(0.0)))
-
-
-def similar_sets(classes: DataFrame) -> DataFrame:
-    """Pairs of classes whose overlap reaches the first one's bound: ``bits``, ``shared``, ``overlap`` and the ``codes`` of the other."""
-    least = F.greatest(F.lit(1), F.ceil(F.col("bound") * F.col("size") - EPSILON)).cast("int")
-    wanted = classes.where("bound < 1").select("bits", "size", "bound", F.explode(F.slice("numbers", 1, F.col("size") - least + 1)).alias("number"))
-    indexed = classes.select(F.col("bits").alias("other"), F.col("size").alias("other_size"), "codes", F.explode("numbers").alias("number"))
-    both = F.zip_with("bits", "other", lambda x, y: x.bitwiseAND(y))
-    word = F.floor(F.col("number") / 64).cast("int")
-    below = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("number") % 64))
-    rarest = ~F.exists(F.slice(both, F.lit(1), word), lambda x: x != 0) & (F.get(both, word).bitwiseAND(below) == 0)
-    reached = overlap(n_shared(F.col("bits"), F.col("other")), F.col("size"), F.col("other_size"))
-    return wanted.join(indexed, "number").where(
-        (F.least("size", "other_size") >= F.col("bound") * F.greatest("size", "other_size") - EPSILON)
-        & (F.col("bits") != F.col("other")) & rarest & (reached >= F.col("bound"))
-    ).select("bits", n_shared(F.col("bits"), F.col("other")).alias("shared"), reached.alias("overlap"), "codes")
+    """Each distinct set with the first k + 1 of its reports' ``codes`` and a number ``class`` in the order of the first codes."""
+    place = F.row_number().over(Window.partitionBy("numbers").orderBy("code"))
+    first = sets.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("numbers").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    return first.orderBy(F.col("codes")[0]).withColumn("class", F.monotonically_increasing_id())
+
+
+class Nearest:
+    """The ``k`` sets most like each set of a block, kept up to date while other blocks pass."""
+
+    def __init__(self, classes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, width: int, k: int):
+        self.classes, self.sizes, self.width, self.k = classes, sizes.astype(float), width, k
+        self.matrix = self.as_matrix(sizes, numbers)
+        self.least = np.zeros(len(classes))  # the overlap of the k-th in each list
+        self.lists = np.zeros(0, int), np.zeros(0), np.zeros(0), np.zeros(0, int)  # row, overlap, shared, class
+
+    def as_matrix(self, sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """A row of zeros and ones per set, and two more columns."""
+        matrix = np.zeros((len(sizes), self.width + 2), np.float32)
+        matrix[np.repeat(np.arange(len(sizes)), sizes), numbers] = 1
+        return matrix
+
+    def meet(self, classes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> None:
+        ends, start = np.concatenate([[0], np.cumsum(sizes)]), 0
+        while start < len(sizes):
+            end = min(len(sizes), start + (COMPARED if len(self.lists[0]) else COMPARED_FIRST))
+            self.compare(classes[start:end], sizes[start:end], numbers[ends[start]:ends[end]])
+            start = end
+
+    def compare(self, classes: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> None:
+        possible = np.minimum(self.sizes, sizes.max()) / np.maximum(self.sizes, sizes.min())
+        rows = np.flatnonzero(possible >= self.least)
+        if not len(rows):
+            return
+        # An overlap of x takes x / (1 + x) of both sizes as shared IDs. The last two columns subtract that number.
+        share = self.least[rows] / (1 + self.least[rows])
+        mine, others = self.matrix[rows], self.as_matrix(sizes, numbers)
+        mine[:, -2], mine[:, -1] = -share, -np.where(share > 0, share * self.sizes[rows], 0.5)
+        others[:, -2], others[:, -1] = sizes, 1
+        above = mine @ others.T
+        i, j = np.nonzero(above > -SLACK)
+        shared = np.rint(above[i, j] - mine[i, -2] * others[j, -2] - mine[i, -1]).astype(float)
+        i = rows[i]
+        overlap = shared / (self.sizes[i] + sizes[j] - shared)
+        new = (overlap >= self.least[i]) & (classes[j] != self.classes[i])
+        if new.any():
+            self.add(i[new], overlap[new], shared[new], classes[j][new])
+
+    def add(self, *found: np.ndarray) -> None:
+        row, overlap, shared, other = map(np.concatenate, zip(self.lists, found, strict=True))
+        order = np.lexsort((other, -shared, -overlap, row))
+        counts = np.bincount(row, minlength=len(self.classes))
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.lists = tuple(x[order][place < self.k] for x in (row, overlap, shared, other))
+        last = order[place == self.k - 1]
+        self.least[row[last]] = overlap[last]
+
+    def found(self) -> pd.DataFrame:
+        row, overlap, shared, other = self.lists
+        return pd.DataFrame({"class": self.classes[row], "other": other, "shared": shared.astype(int), "overlap": overlap})
+
+
+def similar_sets(classes: DataFrame, k: int) -> DataFrame:
+    """For each ``class`` the ``k`` ``other`` classes that come first by overlap, ``shared`` IDs and first code."""
+    spark = classes.sparkSession
+    n, width = classes.agg(F.count("*"), F.coalesce(F.max(F.array_max("numbers")), F.lit(0)) + 1).first()
+    in_block = max(LEAST_IN_BLOCK, min(MOST_IN_BLOCK, n // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism) + 1))
+    members = F.struct("class", F.size("numbers").alias("size"), "numbers")
+    blocks = materialize(
+        classes.orderBy(F.size("numbers")).select(F.floor(F.monotonically_increasing_id() / in_block).alias("block"), members.alias("s"))
+        .groupBy("block").agg(F.collect_list("s").alias("s"), F.avg("s.size").alias("size"))
+        .select("block", "size", F.col("s.class").alias("classes"), F.col("s.size").alias("sizes"), F.flatten("s.numbers").alias("numbers")))
+    keys = blocks.select(F.col("block").alias("mine"), F.col("size").alias("my_size"))
+    # A block meets itself first, so no other row needs to carry its sets.
+    pairs = blocks.crossJoin(F.broadcast(keys)).repartition(max(1, 2 * n // in_block), "mine").sortWithinPartitions(
+        "mine", F.col("block") != F.col("mine"), F.abs(F.col("size") - F.col("my_size")))
+
+    def nearest(batches):
+        mine, lists = None, None
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.mine != mine:
+                    if lists:
+                        yield lists.found()
+                    mine, lists = row.mine, Nearest(row.classes, row.sizes, row.numbers, width, k)
+                lists.meet(row.classes, row.sizes, row.numbers)
+        if lists:
+            yield lists.found()
+
+    return pairs.select("mine", "classes", "sizes", "numbers").mapInPandas(nearest, "class long, other long, shared int, overlap double")
 
 
 def report_similarity(table: DataFrame, k: int = 10) -> DataFrame:
@@ -100,20 +146,16 @@ def report_similarity(table: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    sets = materialize(as_bits(technique_sets(table)))
-    classes = materialize(with_bound(set_classes(sets, k), k))
+    sets = materialize(numbered_sets(technique_sets(table)))
+    classes = materialize(set_classes(sets, k))
     # Of classes at the same overlap, k with the smallest first codes hold the k smallest codes.
-    place = Window.partitionBy("bits").orderBy(F.desc("overlap"), F.desc("shared"), F.col("codes")[0])
-    others = similar_sets(classes).withColumn("place", F.row_number().over(place)).where(F.col("place") <= k)
-
-    def listed(value: Column, shared: Column) -> Column:
-        return F.transform("codes", lambda code: F.struct((-value).alias("order"), (-shared).alias("shared"), code.alias("code")))
-
-    entries = others.select("bits", listed(F.col("overlap"), F.col("shared")).alias("found")).union(
-        classes.select("bits", listed(F.lit(1.0), F.col("size"))))
-    lists = entries.groupBy("bits").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
+    others = similar_sets(classes, k).join(classes.select(F.col("class").alias("other"), "codes"), "other")
+    equal = classes.select("class", F.size("numbers").alias("shared"), F.lit(1.0).alias("overlap"), "codes")
+    listed = F.transform("codes", lambda code: F.struct((-F.col("overlap")).alias("order"), (-F.col("shared")).alias("shared"), code.alias("code")))
+    lists = others.select(*equal.columns).union(equal).select("class", listed.alias("found")).groupBy("class").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
     mine = F.slice(F.filter("found", lambda s: s["code"] != F.col("code")), 1, k)
-    return sets.join(lists, "bits").select("code", F.posexplode(mine).alias("place", "s")).select(
+    return sets.join(classes.select("numbers", "class"), "numbers").join(lists, "class").select("code", F.posexplode(mine).alias("place", "s")).select(
         "code", (F.col("place") + 1).alias("rank"), F.col("s.code").alias("similar_code"),
         (-F.col("s.shared")).alias("n_shared"), (-F.col("s.order")).alias("overlap"))
 

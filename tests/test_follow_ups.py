@@ -41,6 +41,15 @@ def test_similar_reports_equal_a_comparison_of_all_pairs(spark, k):
     assert similarity.report_similarity(table.limit(0), k).count() == 0
 
 
+def test_similar_reports_are_the_same_over_many_blocks(spark, monkeypatch):
+    """Nearly all sets hold the common technique, so no pair can be ruled out by the techniques alone."""
+    monkeypatch.setattr(similarity, "LEAST_IN_BLOCK", 16)
+    draw = random.Random(5)
+    sets = {f"r{i:03}": {"T0", *(f"T{x}" for x in draw.sample(range(1, 80), draw.choice((0, 1, 2, 8, 30))))} for i in range(300)}
+    table = spark.createDataFrame([(c, sorted(ids), [], []) for c, ids in sets.items()], "code string, techniques_enterprise array<string>, techniques_ics array<string>, techniques_mobile array<string>")
+    assert sorted(map(tuple, similarity.report_similarity(table, 5).collect())) == most_similar(sets, 5)
+
+
 def test_mentions_are_whole_words_and_may_overlap():
     assert evidence.mention_starts("a b a b a, xa b a", "a b a") == [0, 4]
     assert evidence.mention_starts("T1.2 T1 T12 éT1 T1_ (T1)", "T1") == [0, 5, 21]
