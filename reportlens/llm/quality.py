@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from reportlens.llm.texts import hashed_pairs, let, words
 
 BUCKETS = 1 << 14
-# The trusted multinomial and the least score are estimated on at most so many labelled documents of a kind, chosen by
-# hash of their id.
-MOST_TRUSTED = 5000
+# Most labelled IDs that are sent to every task; with more of them the texts are shuffled instead.
+BROADCAST_IDS = 4_000_000
 # N-grams of the corpus' distribution that smooth the trusted counts.
 PRIOR = 1000
 # Where no document is labelled bad: standard deviations below the trusted documents' mean score that are still like them.
@@ -64,8 +63,13 @@ def half(text: Column) -> Column:
 
 
 def labelled(labels: DataFrame, condition: str) -> DataFrame:
-    """The ``doc_id`` of at most ``MOST_TRUSTED`` documents with a label that meets ``condition``."""
-    return labels.where(f"{condition} and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(MOST_TRUSTED)
+    """The ``doc_id`` of every document with a label that meets ``condition``."""
+    return labels.where(f"{condition} and doc_id is not null").select("doc_id").distinct()
+
+
+def sent(ids: DataFrame) -> DataFrame:
+    """``ids`` for a join with texts, which stay where they are unless the IDs are too many."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
 def likeness_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
@@ -76,7 +80,7 @@ def likeness_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
     """
     trusted = labelled(labels, TRUSTED).withColumn("trusted", F.lit(1))
     counts = (
-        with_n_grams(docs.select("doc_id", "text")).join(F.broadcast(trusted), "doc_id", "left")
+        with_n_grams(docs.select("doc_id", "text")).join(sent(trusted), "doc_id", "left")
         .select((F.col("trusted") + half(F.col("text"))).alias("side"), F.explode_outer(F.concat("_ones", "_twos")).alias("n_gram")).where("n_gram is not null")
         .groupBy(bucket(F.col("n_gram")).alias("bucket")).agg(F.count("*").alias("n"), F.count_if(F.col("side") == 2).alias("for_0"), F.count_if(F.col("side") == 1).alias("for_1")).collect())
     total, weights = sum(r["n"] for r in counts), [0.0] * (2 * BUCKETS)
@@ -140,7 +144,7 @@ def base_failed(counts: Column) -> Column:
 def least_scores(docs: DataFrame, labels: DataFrame, weights: Column) -> list[float]:
     """The least score of each half, from its labelled documents that pass the base rules."""
     marks = labelled(labels, TRUSTED).withColumn("good", F.lit(True)).union(labelled(labels, "quality = 0").withColumn("good", F.lit(False)))
-    marked = with_counts(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id"), weights)
+    marked = with_counts(docs.select("doc_id", "text").join(sent(marks), "doc_id"), weights)
     # Scores in steps, so the number of groups is bounded.
     step = F.round(F.col("_counts.score") / SCORE_STEP).cast("long").alias("step")
     found: list[dict[bool, dict[float, int]]] = [{True: {}, False: {}}, {True: {}, False: {}}]

@@ -54,6 +54,13 @@ def test_quality_counts(docs, labels):
         assert not (r.quality.kept and r.quality.base_failed)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(12000).selectExpr("id AS doc_id", "if(id < 6000, 'good', 'other') AS text")
+    marks = spark.range(6000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    # Half of all words are trusted ones; PRIOR more of the corpus' distribution smooth their share.
+    assert max(quality.likeness_weights(docs, marks)) == pytest.approx(math.log((6000 + quality.PRIOR / 2) / (6000 + quality.PRIOR) / 0.5))
+
+
 def test_quality_rejects_unlike_trusted(spark):
     good = [(i, " ".join(f"plain{(i * 7 + j) % 50}" for j in range(50))) for i in range(40)]
     bad = [(100 + i, " ".join(f"zz{(i * 7 + j) % 50}|" for j in range(50))) for i in range(10)]
