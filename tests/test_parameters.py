@@ -1,8 +1,12 @@
-"""Parameter edge cases of the jobs: empty choices, year 0, a year without reports."""
+"""Parameter edge cases of the jobs: empty choices, year 0, a year without reports, large pages."""
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from reportlens import jobs
+from reportlens.session import configure
 from tests.conftest import data_dir
 
 
@@ -29,3 +33,12 @@ def test_year_without_reports(spark):
                         for r in rows)
     by_year = jobs.prevalence_by_year(spark, data_dir("sf0.001"), years=[1990]).collect()
     assert by_year and all(r.n_reports == 0 and r.pct is None for r in by_year)
+
+
+def test_python_gets_large_pages_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def size_of_batch(html: pd.Series) -> pd.Series:
+        return pd.Series([html.str.len().sum()] * len(html))
+
+    pages = configure(spark).range(2000, numPartitions=1).select(F.repeat(F.lit("<p>page</p>"), 2000).alias("html"))
+    assert pages.select(size_of_batch("html").alias("n")).agg(F.max("n")).first()[0] < 4_000_000
