@@ -15,6 +15,7 @@ from tests.conftest import TABLES, data_dir
 
 JOBS = [
     "tag_evidence",
+    "match_mode_comparison",
 ]
 
 
