@@ -17,6 +17,7 @@ JOBS = [
     "tag_evidence",
     "match_mode_comparison",
     "threat_group_matches",
+    "write_layer_files",
 ]
 
 
