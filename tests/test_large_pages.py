@@ -18,6 +18,7 @@ JOBS = [
     "match_mode_comparison",
     "threat_group_matches",
     "write_layer_files",
+    "keyword_matrices",
 ]
 
 
