@@ -19,6 +19,7 @@ JOBS = [
     "threat_group_matches",
     "write_layer_files",
     "keyword_matrices",
+    "id_matrices",
 ]
 
 
