@@ -20,6 +20,7 @@ JOBS = [
     "write_layer_files",
     "keyword_matrices",
     "id_matrices",
+    "report_layers",
 ]
 
 
