@@ -21,6 +21,7 @@ JOBS = [
     "keyword_matrices",
     "id_matrices",
     "report_layers",
+    "infer_matrices",
 ]
 
 
