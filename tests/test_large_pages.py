@@ -22,6 +22,7 @@ JOBS = [
     "id_matrices",
     "report_layers",
     "infer_matrices",
+    "match_terms_id",
 ]
 
 
