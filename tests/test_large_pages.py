@@ -23,6 +23,7 @@ JOBS = [
     "report_layers",
     "infer_matrices",
     "match_terms_id",
+    "upsert_reports",
 ]
 
 
