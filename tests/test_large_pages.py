@@ -20,6 +20,7 @@ JOBS = [
     "write_layer_files",
     "keyword_matrices",
     "id_matrices",
+    "tag_prevalence",
     "report_layers",
     "infer_matrices",
     "match_terms_id",
