@@ -24,6 +24,7 @@ JOBS = [
     "report_layers",
     "infer_matrices",
     "match_terms_id",
+    "mitigation_priorities",
     "upsert_reports",
     "advisory_revisions",
 ]
