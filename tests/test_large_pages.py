@@ -25,6 +25,7 @@ JOBS = [
     "infer_matrices",
     "match_terms_id",
     "mitigation_priorities",
+    "corpus_layer",
     "upsert_reports",
     "advisory_revisions",
 ]
