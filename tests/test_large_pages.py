@@ -16,6 +16,7 @@ from tests.conftest import TABLES, data_dir
 JOBS = [
     "tag_evidence",
     "match_mode_comparison",
+    "report_table_changes",
     "threat_group_matches",
     "write_layer_files",
     "keyword_matrices",
