@@ -43,8 +43,8 @@ def bucket(n_gram: Column) -> Column:
     return n_gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def repeated_words(pairs: Column) -> Column:
-    """Words covered by windows of ``REPEAT_WINDOW`` words that occur at least twice, from the hashes of word pairs."""
+def repeated_words(fours: Column) -> Column:
+    """Words covered by windows of ``REPEAT_WINDOW`` words that occur at least twice, from the hashes of four words each."""
 
     def covered(order: Column) -> Column:
         """``order`` has (hash, position), sorted: equal windows are neighbours."""
@@ -52,9 +52,12 @@ def repeated_words(pairs: Column) -> Column:
         return let(F.sort_array(F.transform(twice, lambda x: x["i"])), lambda at: F.aggregate(
             F.transform(at, lambda x, k: F.coalesce(F.least(F.get(at, k + 1) - x, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW))), F.lit(0), lambda a, x: a + x))
 
-    windows = let(pairs, lambda two: let(hashed_pairs(two, 2), lambda four: hashed_pairs(four, 4)))
-    return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(
-        let(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))), covered))).cast("long")
+    def all_differ(hashes: Column) -> Column:
+        return F.size(F.array_distinct(hashes)) == F.size(hashes)
+
+    # Most texts repeat no four words, and so no longer window.
+    return F.when(all_differ(fours), F.lit(0)).otherwise(let(hashed_pairs(fours, 4), lambda h: F.when(all_differ(h), F.lit(0)).otherwise(
+        let(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))), covered)))).cast("long")
 
 
 def half(text: Column) -> Column:
@@ -79,10 +82,15 @@ def likeness_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
     ``BUCKETS`` weights are for texts of half 0 and come from the trusted documents of half 1, the rest the other way.
     """
     trusted = labelled(labels, TRUSTED).withColumn("trusted", F.lit(1))
+    found = docs.select("doc_id", "text").join(sent(trusted), "doc_id", "left").select(
+        (F.col("trusted") + half(F.col("text"))).alias("side"), words(F.col("text")).alias("word"))
+    # One row per word and the next: beside whole texts, every n-gram would cost a look at its text.
+    following = F.slice("word", 2, F.greatest(F.size("word"), F.lit(1)))
+    one, two = F.xxhash64("word"), F.xxhash64(F.xxhash64("word"), F.xxhash64("next"))
     counts = (
-        with_n_grams(docs.select("doc_id", "text")).join(sent(trusted), "doc_id", "left")
-        .select((F.col("trusted") + half(F.col("text"))).alias("side"), F.explode_outer(F.concat("_ones", "_twos")).alias("n_gram")).where("n_gram is not null")
-        .groupBy(bucket(F.col("n_gram")).alias("bucket")).agg(F.count("*").alias("n"), F.count_if(F.col("side") == 2).alias("for_0"), F.count_if(F.col("side") == 1).alias("for_1")).collect())
+        found.select("side", F.inline(F.arrays_zip("word", following.alias("next"))).alias("word", "next"))
+        .select("side", F.explode(F.array(bucket(one), F.when(F.col("next").isNotNull(), bucket(two)))).alias("bucket")).where("bucket is not null")
+        .groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(F.col("side") == 2).alias("for_0"), F.count_if(F.col("side") == 1).alias("for_1")).collect())
     total, weights = sum(r["n"] for r in counts), [0.0] * (2 * BUCKETS)
     for side, name in enumerate(("for_0", "for_1")):
         chosen = sum(r[name] for r in counts)
@@ -120,21 +128,22 @@ def with_counts(docs: DataFrame, weights: Column) -> DataFrame:
     text, found = F.coalesce("text", F.lit("")), F.col("_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
-    def total(first: Column) -> Column:
+    def total(own: Column) -> Column:
         added = F.lit(0.0)
         for n_grams in ("_ones", "_twos"):
-            added = F.aggregate(n_grams, added, lambda a, x: a + F.get(weights, first + bucket(x)))
+            added = F.aggregate(n_grams, added, lambda a, x: a + F.get(own, bucket(x)))
         return added
 
-    score = let(half(F.col("text")) * BUCKETS, total) / F.nullif(F.size("_ones") + F.size("_twos"), F.lit(0))
-    counted = with_n_grams(docs).withColumn("_counts", F.struct(
+    own = F.when(half(F.col("text")) == 0, F.slice(weights, 1, BUCKETS)).otherwise(F.slice(weights, BUCKETS + 1, BUCKETS))
+    score = let(own, total) / F.nullif(F.size("_ones") + F.size("_twos"), F.lit(0))
+    counted = with_n_grams(docs).withColumn("_fours", hashed_pairs(F.col("_twos"), 2)).withColumn("_counts", F.struct(
         F.size(found).cast("long").alias("n_words"),
         F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("_twos")).alias("n_repeat_words"),
+        repeated_words(F.col("_fours")).alias("n_repeat_words"),
         score.alias("score")))
-    return counted.drop("_words", "_ones", "_twos")
+    return counted.drop("_words", "_ones", "_twos", "_fours")
 
 
 def base_failed(counts: Column) -> Column:

@@ -61,6 +61,14 @@ def test_every_trusted_document_counts(spark):
     assert max(quality.likeness_weights(docs, marks)) == pytest.approx(math.log((6000 + quality.PRIOR / 2) / (6000 + quality.PRIOR) / 0.5))
 
 
+def test_likeness_of_a_long_text_takes_linear_time(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(400_000)), lambda i: i.cast("string")), " ").alias("text"))
+    marks = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    started = time.monotonic()
+    quality.likeness_weights(docs, marks)
+    assert time.monotonic() - started < 30
+
+
 def test_quality_rejects_unlike_trusted(spark):
     good = [(i, " ".join(f"plain{(i * 7 + j) % 50}" for j in range(50))) for i in range(40)]
     bad = [(100 + i, " ".join(f"zz{(i * 7 + j) % 50}|" for j in range(50))) for i in range(10)]
