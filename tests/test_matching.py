@@ -66,6 +66,28 @@ def test_word_boundaries(spark):
                    ("R6", "TA7001")]
 
 
+@pytest.mark.parametrize("largest", [0, 1000])
+def test_odd_reports_match_the_same_with_any_size_of_dictionary(spark, monkeypatch, largest):
+    monkeypatch.setattr(matching, "BROADCAST_NEEDLES", largest)
+    terms = _terms(spark, [("technique", "T6001", "Command Line Interface"), ("technique", "T6002", None), ("technique", "", "")])
+    # Repeated and missing codes, and missing and empty texts, are made up for the test.
+    reports = spark.createDataFrame([("a", "T6001"), ("a", "the Command Line Interface"), ("b", "Command Line, no Interface"), ("c", None), ("d", ""),
+                                     (None, "T6002, Command Line Interface")], "code string, text string")
+    got = {(r.code, r.term_id, r.by) for r in matching.term_hits(reports, terms).collect()}
+    assert got == {("a", "T6001", "id"), ("a", "T6001", "name"), (None, "T6002", "id")}
+
+
+def test_texts_are_not_joined_back_to_their_mentions(spark):
+    terms, threshold = _terms(spark, [("technique", "T6001", "Command Line Interface")]), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = matching.term_hits(_reports(spark, ["Command Line Interface"]), terms)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_modes_and_regex(spark):
     terms = _terms(spark, [("technique", "T6001.001", "Vault (Sealed)"), ("technique", "T6003", "Data+")])
     reports = _reports(spark, ["T6001/001 and Vault Sealed", "Vault (Sealed) T6003", "Dataaa"])
