@@ -146,7 +146,8 @@ def report_similarity(table: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    sets = materialize(numbered_sets(technique_sets(table)))
+    # Stored first, as numbering reads the sets twice and the table may be costly to compute.
+    sets = materialize(numbered_sets(materialize(technique_sets(table))))
     classes = materialize(set_classes(sets, k))
     # Of classes at the same overlap, k with the smallest first codes hold the k smallest codes.
     others = similar_sets(classes, k).join(classes.select(F.col("class").alias("other"), "codes"), "other")

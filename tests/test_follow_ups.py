@@ -50,6 +50,21 @@ def test_similar_reports_are_the_same_over_many_blocks(spark, monkeypatch):
     assert sorted(map(tuple, similarity.report_similarity(table, 5).collect())) == most_similar(sets, 5)
 
 
+def test_similar_reports_compute_their_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(ids):
+        computed.add(1)
+        return ids
+
+    lists = "code string, techniques_enterprise array<string>, techniques_ics array<string>, techniques_mobile array<string>"
+    table = spark.createDataFrame([(f"r{i}", [f"T{i % 3}", "T9"], [], []) for i in range(12)], lists)
+    table = table.withColumn("techniques_enterprise", counted.asNondeterministic()("techniques_enterprise"))
+    assert similarity.report_similarity(table, 2).count() == 24
+    assert computed.value == 12
+
+
 def test_mentions_are_whole_words_and_may_overlap():
     assert evidence.mention_starts("a b a b a, xa b a", "a b a") == [0, 4]
     assert evidence.mention_starts("T1.2 T1 T12 éT1 T1_ (T1)", "T1") == [0, 5, 21]
