taxonomy_release_impact: keep the releases of a tag in one row

Symptom: taxonomy_release_impact spills to disk when many reports are tagged.
Evidence: On 28,660 pages each mention became a row per release (813,000 to 2.85 million), sorted again in three steps; the largest task held 151 MB.
Fix: Duplicates of a tag are merged first, by flags per release, and each tag is sorted once with its releases in an array.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 930 s, shuffle 2.90 -> 2.15 GB, spill 0.14 -> 0.00 GB, read 1.05 -> 1.00 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 605 -> 185 MB; at 6 GB of input CPU 4724 -> 3644 s, shuffle 11.58 -> 6.59 GB, spill 5.87 -> 0.00 GB, read 6.27 -> 5.96 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 1108 -> 604 MB; with hot keys, at 1 GB of input CPU 1189 -> 884 s, shuffle 2.90 -> 2.15 GB, spill 0.15 -> 0.00 GB, read 1.05 -> 1.00 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 605 -> 185 MB.

@@ -1,15 +1,16 @@
 """What each release of the taxonomy changes about the tags of the reports.
 
 The texts are searched once, for the terms of all releases together. Which
-release knows a term is then a property of the hit, so another release costs
-rows of IDs, not another pass over the texts.
+release knows a term is then a property of the tag, so another release costs
+a number in each tag's row, neither more rows nor another pass over the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportlens.functions.text import MATRIX_WORDS
 from reportlens.operators.matching import term_hits
 from reportlens.session import materialize
 from reportlens.sources.stix import matrix_of_bundle
@@ -36,19 +37,31 @@ def release_terms(files: DataFrame, entries: DataFrame) -> DataFrame:
     return terms.withColumn("ord", number.cast("int"))
 
 
+def held(column: str, values) -> Column:
+    """Those of ``values`` that any array of a group has; an aggregate of flags, which unlike a set of arrays needs no sort."""
+    return F.array_compact(F.array(*[F.when(F.bool_or(F.array_contains(column, v)), F.lit(v)) for v in values]))
+
+
 def tags_by_release(reports: DataFrame, terms: DataFrame) -> DataFrame:
-    """The distinct tags of each report under each release: ``code, matrix, kind, term_id, release_no, known``.
+    """Each tag of a report once, with the releases that it ``has`` and all releases: ``code, matrix, kind, term_id, has, known``.
 
     ``reports`` has ``code``, ``text`` and its matrix ``keywords``. As in
     tagging, a report belongs to the matrices whose IDs it mentions, or else to
     those that it names, by the dictionary of the release.
     """
-    hits = term_hits(reports, terms).join(terms.select("matrix", "kind", "ord", "releases", "known"), ["matrix", "kind", "ord"])
-    hits = hits.select("code", "matrix", "kind", "term_id", "by", "known", F.explode("releases").alias("release_no"))
-    by_id = F.collect_set(F.when(F.col("by") == "id", F.col("matrix"))).over(Window.partitionBy("code", "release_no"))
-    hits = hits.withColumn("by_id", by_id).join(reports.select("code", "keywords"), "code")
-    belongs = F.array_contains(F.when(F.size("by_id") > 0, F.col("by_id")).otherwise(F.col("keywords")), F.col("matrix"))
-    return hits.where(belongs).select("code", "matrix", "kind", "term_id", "release_no", "known").distinct()
+    first = terms.select("known").first()
+    known = first["known"] if first else []
+    hits = term_hits(reports, terms).join(terms.select("matrix", "kind", "ord", "releases"), ["matrix", "kind", "ord"])
+    tags = hits.groupBy("code", "matrix", "kind", "term_id").agg(
+        held("releases", known).cast("array<int>").alias("releases"), F.bool_or(F.col("by") == "id").alias("by_id"))
+    tags = tags.join(reports.groupBy("code").agg(held("keywords", MATRIX_WORDS).alias("keywords")), "code")
+    ids = F.collect_set(F.when(F.col("by_id"), F.struct("matrix", "releases"))).over(Window.partitionBy("code"))
+    in_matrix = F.flatten(F.filter("ids", lambda i: i["matrix"] == F.col("matrix"))["releases"])
+    without_id = F.array_except("releases", F.flatten("ids.releases"))
+    has = F.when(F.array_contains("keywords", F.col("matrix")), F.array_union(F.array_intersect("releases", in_matrix), without_id)).otherwise(
+        F.array_intersect("releases", in_matrix))
+    return tags.withColumn("ids", ids).select(
+        "code", "matrix", "kind", "term_id", has.alias("has"), F.array(*map(F.lit, known)).cast("array<int>").alias("known"))
 
 
 def taxonomy_release_impact(files: DataFrame, entries: DataFrame, reports: DataFrame) -> DataFrame:
@@ -58,7 +71,6 @@ def taxonomy_release_impact(files: DataFrame, entries: DataFrame, reports: DataF
     order, are its tags under the last.
     """
     tags = tags_by_release(reports, materialize(release_terms(files, entries)))
-    tags = tags.groupBy("code", "matrix", "kind", "term_id").agg(F.collect_set("release_no").alias("has"), F.any_value("known").alias("known"))
     steps = F.zip_with(F.slice("known", 2, F.size("known")), F.slice("known", 1, F.size("known") - 1), lambda now, before: F.struct(
         now.alias("release_no"), F.array_contains("has", now).alias("now"), F.array_contains("has", before).alias("before")))
     return tags.select("code", "matrix", "kind", "term_id", F.explode(steps).alias("step")).where("step.now != step.before").select(

@@ -143,6 +143,22 @@ def test_migration_of_the_stored_table(spark):
     assert not any((c.split("_")[1], c.split("_")[0][:-1], x) in outdated for r in new.values() for c in LIST_COLUMNS for x in r[c])
 
 
+def test_tags_have_one_row_for_all_releases(spark):
+    terms = spark.createDataFrame([
+        ("enterprise", "technique", 1, "T1", "Alpha Beta", [1, 2], [1, 2, 3]), ("enterprise", "technique", 2, "T1", "Alpha", [2], [1, 2, 3]),
+        ("ics", "technique", 1, "T2", "Gamma", [2, 3], [1, 2, 3]), ("ics", "technique", 2, "T2", "Delta", [1], [1, 2, 3])],
+        "matrix string, kind string, ord int, term_id string, name string, releases array<int>, known array<int>")
+    # Repeated and missing codes, and missing texts, are made up for the test.
+    reports = spark.createDataFrame([
+        ("id until 2", "T1, Alpha and Gamma", ["ics"]), ("twice", "Gamma", []), ("twice", "Delta", ["ics"]), ("no matrix", "Gamma", []),
+        ("no text", None, ["ics"]), (None, "Gamma", ["ics"])], "code string, text string, keywords array<string>")
+    rows = releases.tags_by_release(reports, terms).collect()
+    assert len(rows) == len({(r.code, r.matrix, r.kind, r.term_id) for r in rows})
+    assert {(r.code, r.term_id): sorted(r.has) for r in rows if r.has} == {
+        ("id until 2", "T1"): [1, 2], ("id until 2", "T2"): [3], ("twice", "T2"): [1, 2, 3]}
+    assert releases.tags_by_release(reports, terms.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_release_changes_equal_tagging_with_each_dictionary(spark, folder):
     corpus = Corpus(spark, data_dir(folder))
